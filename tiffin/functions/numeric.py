@@ -41,9 +41,10 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int = 2, factor:
     return F.when(d != 0, out)
 
 
-def rounded_mean(total: Column | str, count: Column | str, scale: int = 2, in_scale: int = 2) -> Column:
+def rounded_mean(total: Column | str, count: Column | str, scale: int = 2, in_scale: int = 2,
+                 precision: int = 20) -> Column:
     """Mean from a sum and a count, rounded half away from zero; null when the count is 0."""
-    return rounded_ratio(total, count, scale=scale, in_scale=in_scale)
+    return rounded_ratio(total, count, scale=scale, in_scale=in_scale, precision=precision)
 
 
 def pct(num: Column | str, den: Column | str) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 AMOUNT = T.DecimalType(10, 2)
+# Sums of amounts: 10 more digits than one amount, so no realistic total overflows.
+MONEY = T.DecimalType(20, 2)
 
 RESTAURANTS = T.StructType([
     T.StructField("restaurant_id", T.LongType(), False),
