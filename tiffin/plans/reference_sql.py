@@ -1,0 +1,22 @@
+"""Independent SQL statements of what the jobs return, for checking them with another engine.
+
+Each ``sql/<job>.sql`` file states the result of the job of the same name in
+plain SQL (DuckDB dialect) over the stored tables, registered as views named
+``restaurants``, ``customers``, ``riders``, ``food_orders``, ``deliveries``
+and ``order_feed``. Approximate, model-based and export jobs have none.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def available() -> list[str]:
+    """Names of the jobs that have a reference statement."""
+    folder = resources.files("tiffin.plans").joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """The reference statement of job ``name``."""
+    return resources.files("tiffin.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

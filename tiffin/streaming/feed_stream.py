@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model import ORDER_FEED, ORDERS
-from tiffin.sources.feed import VERSION_COLUMNS, latest_versions, quarantine_rows, valid_feed_rows
+from tiffin.sources.feed import latest_versions, quarantine_rows, valid_feed_rows, version_key
 from tiffin.sources.journal import OrderJournal
 from tiffin.sources.tables import is_directory
 
@@ -87,9 +87,9 @@ def _window_changes(journal: OrderJournal, batch_rows: DataFrame, batch_id: int)
     latest = latest_versions(batch_rows, keep_version=True)
     before = journal.current(before_batch=batch_id, keep_version=True)
     prior = before.join(latest.select("order_id"), "order_id", "left_semi")
-    p = prior.select("order_id", F.struct(*VERSION_COLUMNS).alias("pv"), hour_window().alias("pw"),
+    p = prior.select("order_id", version_key().alias("pv"), hour_window().alias("pw"),
                      F.col("total_amount").alias("pa"))
-    n = latest.select("order_id", F.struct(*VERSION_COLUMNS).alias("nv"), hour_window().alias("nw"),
+    n = latest.select("order_id", version_key().alias("nv"), hour_window().alias("nw"),
                       F.col("total_amount").alias("na"))
     joined = n.join(p, "order_id", "left")
     # A batch row changes the order only when it is newer than what the table holds.
