@@ -153,6 +153,15 @@ class Tables:
         return Tables(**values)
 
 
+def nullable(schema: T.StructType) -> T.StructType:
+    """The same columns, every one nullable.
+
+    NOT NULL is a declared constraint that stored files need not honour;
+    reads use this form so no plan relies on it, and the quality jobs check it.
+    """
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
 def stored_name(name: str) -> str:
     """The file or table name a logical table is stored under."""
     return STORED_NAMES.get(name, name)
@@ -161,7 +170,7 @@ def stored_name(name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<data_dir>/<stored name>.parquet`` with its declared schema."""
     schema = ORDER_FEED if name == "order_feed" else SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{stored_name(name)}.parquet")
+    return spark.read.schema(nullable(schema)).parquet(f"{data_dir.rstrip('/')}/{stored_name(name)}.parquet")
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.model import ORDER_FEED, ORDERS
+from tiffin.model import ORDER_FEED, ORDERS, nullable
 from tiffin.sources.feed import latest_versions, quarantine_rows, valid_feed_rows, version_key
 from tiffin.sources.journal import OrderJournal
 from tiffin.sources.tables import is_directory
@@ -34,7 +34,7 @@ def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     ``path`` is a folder that receives feed files, or a single file, which is
     then watched through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(ORDER_FEED)
+    reader = spark.readStream.schema(nullable(ORDER_FEED))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if not is_directory(spark, path):
