@@ -179,23 +179,37 @@ class ConstraintViolation(Exception):
 
 
 def validate_constraints(t: Tables, out_dir: str | None = None, on_violation: str = "flag") -> DataFrame:
-    """Count violations per check; write offending rows per check under ``out_dir``.
+    """Count violations per check and write the offending rows of every check under ``out_dir``.
+
+    All checks run as one job that writes ``out_dir/rows``, partitioned by
+    table, rule and column, each offending row kept whole as JSON. The counts
+    are then taken from what was written, so report and counts always agree,
+    and stored in ``out_dir/counts``; clean checks count 0.
 
     ``on_violation='fail'`` raises :class:`ConstraintViolation` when any count
     is non-zero; ``'flag'`` returns the counts for the caller to act on.
-    The counts are computed once, written with the offending rows, and the
-    returned DataFrame reads the written counts.
+    Without ``out_dir`` only the counts are computed.
     """
-    counts = constraint_counts(t)
     if out_dir is None:
+        counts = constraint_counts(t)
         if on_violation == "fail" and counts.where(F.col("violations") > 0).limit(1).count():
             raise ConstraintViolation("constraint violations found")
         return counts
-    spark = counts.sparkSession
-    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    checks = constraint_checks(t)
+    spark = t.orders.sparkSession
+    labelled = [rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                            F.lit(column).alias("column_name"), F.to_json(F.struct(*rows.columns)).alias("row"))
+                for (table, rule, column), rows in checks.items()]
+    (reduce(DataFrame.unionByName, labelled)
+     .write.mode("overwrite").partitionBy("table_name", "rule", "column_name").parquet(f"{out_dir}/rows"))
+    written = spark.read.schema("row string, table_name string, rule string, column_name string") \
+        .parquet(f"{out_dir}/rows")
+    found = written.groupBy("table_name", "rule", "column_name").agg(F.count("*").alias("violations"))
+    every_check = spark.createDataFrame(list(checks), "table_name string, rule string, column_name string")
+    counts = every_check.join(found, ["table_name", "rule", "column_name"], "left").select(
+        "table_name", "rule", "column_name", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts")
     stored = spark.read.parquet(f"{out_dir}/counts")
-    for (table, rule, column), rows in constraint_checks(t).items():
-        rows.write.mode("overwrite").parquet(f"{out_dir}/rows/{table}/{rule}/{column}")
     if on_violation == "fail" and stored.where(F.col("violations") > 0).limit(1).count():
         raise ConstraintViolation(f"constraint violations found; offending rows under {out_dir}/rows")
     return stored
