@@ -34,11 +34,10 @@ def above_average_order(spend: Column, orders: DataFrame) -> Column:
     """True when ``spend`` exceeds the mean non-null amount of ``orders``, compared exactly.
 
     ``spend > S / N`` is tested as ``spend * N > S`` on decimals, so no rounded
-    mean enters the comparison. The totals are a one-row scalar subquery.
+    mean enters the comparison. Both totals come from one one-row scalar subquery.
     """
-    totals = orders.agg(F.sum("total_amount").alias("s"), F.count("total_amount").alias("n"))
-    total, count = totals.select("s").scalar(), totals.select("n").scalar()
-    return F.coalesce((spend * count) > total, F.lit(False))
+    totals = orders.select(F.struct(F.sum("total_amount").alias("s"), F.count("total_amount").alias("n"))).scalar()
+    return F.coalesce((spend * totals.getField("n")) > totals.getField("s"), F.lit(False))
 
 
 def customer_top_dishes(t: Tables, name: str = DEFAULT_NAME, as_of: str | None = DEFAULT_AS_OF,

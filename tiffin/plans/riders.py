@@ -65,13 +65,19 @@ def rider_efficiency_range(t: Tables) -> DataFrame:
 
 
 def fastest_and_slowest_riders(t: Tables) -> DataFrame:
-    """Riders whose mean minutes over delivered rows is the lowest or highest; ties kept."""
+    """Riders whose mean minutes over delivered rows is the lowest or highest; ties kept.
+
+    The extremes are one scalar subquery; each rider row then yields one row
+    per extreme it equals, so a rider at both ends appears twice.
+    """
     means = _delivered_means(t)
-    low = means.select(F.min("avg_delivery_time")).scalar()
-    high = means.select(F.max("avg_delivery_time")).scalar()
-    fastest = means.where(F.col("avg_delivery_time") == low).withColumn("extreme", F.lit("fastest"))
-    slowest = means.where(F.col("avg_delivery_time") == high).withColumn("extreme", F.lit("slowest"))
-    return fastest.unionByName(slowest)
+    ends = means.select(F.struct(F.min("avg_delivery_time").alias("lo"),
+                                 F.max("avg_delivery_time").alias("hi"))).scalar()
+    avg = F.col("avg_delivery_time")
+    labels = F.array(F.when(avg == ends.getField("lo"), F.lit("fastest")),
+                     F.when(avg == ends.getField("hi"), F.lit("slowest")))
+    return means.select("rider_id", "avg_delivery_time",
+                        F.explode(F.array_compact(labels)).alias("extreme"))
 
 
 def rider_scorecard(t: Tables, fast: int = 15, slow: int = 20, rate: Decimal = DEFAULT_RATE) -> DataFrame:
