@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.model import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TEXT_LIMITS, Tables, stored_name
+from tiffin.model import DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TEXT_LIMITS, Tables, stored_name
 
 # Columns each null audit looks at; a row with several nulls counts once.
 NULL_AUDITS = (
@@ -78,7 +78,6 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
 
     An explicit null stays null, as with a column default in SQL.
     """
-    from tiffin.model import DEFAULTS
     for (name, column), value in DEFAULTS.items():
         if name == table and column not in df.columns:
             df = df.withColumn(column, F.lit(value))
