@@ -49,3 +49,13 @@ def test_versions_and_defaults(spark, sf0001, scratch):
     no_status = t.orders.drop("order_status")
     assert apply_defaults(no_status, "orders").where(F.col("order_status") != "Pending").count() == 0
     assert "order_status" in apply_defaults(t.orders, "orders").columns
+
+
+def test_publish_writes_every_analysis(spark, sf0001, scratch):
+    from tiffin.plans.publish import ANALYSES, publish_all
+    out = f"{scratch}/reports"
+    summary = {r.analysis: r for r in publish_all(load_tables(spark, sf0001), out).collect()}
+    assert set(summary) == set(ANALYSES)
+    t = load_tables(spark, sf0001)
+    assert summary["order_time_slots"].rows == ANALYSES["order_time_slots"](t).count()
+    assert spark.read.parquet(summary["rider_scorecard"].path).count() == t.riders.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +50,27 @@ ANALYSES = {
 }
 
 
-def publish_all(t: Tables, out_dir: str, names: list[str] | None = None) -> DataFrame:
+def publish_all(t: Tables, out_dir: str, names: list[str] | None = None, parallel: int = 4) -> DataFrame:
     """Write each analysis as Parquet to ``out_dir/<name>``; return (analysis, path, rows) per result.
 
-    Each result is written once and counted from the written files, so the
-    summary never re-runs an analysis.
+    The analyses are independent, so up to ``parallel`` of them are submitted
+    at once from separate threads and their stages share the executors. Each
+    result is written once and counted from the written files, so the summary
+    never re-runs an analysis.
     """
     spark = t.orders.sparkSession
-    summaries = []
-    for name in names or list(ANALYSES):
+    chosen = names or list(ANALYSES)
+
+    def write(name: str) -> str:
         path = f"{out_dir}/{name}"
         ANALYSES[name](t).write.mode("overwrite").parquet(path)
-        summaries.append(spark.read.parquet(path).agg(F.count("*").alias("rows"))
-                         .select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows"))
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        paths = list(pool.map(write, chosen))
+    summaries = [spark.read.parquet(path).agg(F.count("*").alias("rows"))
+                 .select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows")
+                 for name, path in zip(chosen, paths)]
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)

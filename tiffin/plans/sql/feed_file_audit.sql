@@ -1,4 +1,5 @@
 -- Per feed file: rows, exact repeats, invalid rows, distinct valid orders, arrival window, late rows.
+-- Arrival times are given as UTC timestamps without a zone.
 WITH f AS (
   SELECT source_file, line_no, received_at, order_id AS raw_order_id,
          trim(order_id) AS oid, trim(customer_id) AS cid, trim(restaurant_id) AS rid, order_item AS item,
@@ -34,7 +35,8 @@ WITH f AS (
 ), a AS (
   SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE reason IS NOT NULL) AS invalid_rows,
          count(DISTINCT oid) FILTER (WHERE reason IS NULL) AS distinct_orders,
-         min(received_at) AS first_received, max(received_at) AS last_received,
+         make_timestamp(epoch_us(min(received_at))) AS first_received,
+         make_timestamp(epoch_us(max(received_at))) AS last_received,
          count(*) FILTER (WHERE reason IS NULL
            AND epoch_us(CAST(v_date AS TIMESTAMP)) + CAST(v_time AS BIGINT) * 1000000
                < epoch_us(received_at) - 172800000000) AS late_rows
