@@ -12,11 +12,11 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+    """Names of the jobs that have a SQL statement."""
     folder = resources.files("tiffin.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
-    """The reference statement of job ``name``."""
+    """The SQL statement of job ``name``."""
     return resources.files("tiffin.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
