@@ -57,11 +57,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def stream_merge_orders(spark: SparkSession, orders: DataFrame, feed_path: str, root: str,
-                        files_per_trigger: int | None = None) -> OrderJournal:
+                        files_per_trigger: int | None = None, compact_every: int | None = None) -> OrderJournal:
     """Merge every available feed file into the orders table below ``root``; resumable.
 
     Processes what is available and returns; run it again (or on a schedule)
-    to pick up new files. Invalid rows go to ``root/quarantine``.
+    to pick up new files. Invalid rows go to ``root/quarantine``. With
+    ``compact_every``, every that many batches the committed batches are
+    folded into a new base, so reads stay short on a long-running stream.
     """
     journal = OrderJournal(spark, root)
     journal.init_base(orders)
@@ -71,6 +73,8 @@ def stream_merge_orders(spark: SparkSession, orders: DataFrame, feed_path: str,
         _quarantine(batch, root, batch_id)
         journal.write_batch(batch_id, valid_feed_rows(batch))
         batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            journal.compact()
 
     _run(feed_stream(spark, feed_path, files_per_trigger), handle, f"{root}/_checkpoint")
     return journal
@@ -107,10 +111,11 @@ def stream_hourly_counts(spark: SparkSession, feed_path: str, root: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Keep orders and revenue per hour of order time from the feed stream; return the windows.
 
-    Each batch writes its valid rows to the order journal and its signed
-    window changes to ``root/window_changes``; both folders are keyed by the
-    batch id. The window table is the sum of all changes, so a late version of
-    an order moves it between windows without counting it twice.
+    Each batch writes its valid rows to the order journal, its signed window
+    changes to ``root/window_changes`` and the new totals of the windows it
+    touched to ``root/windows``; all are keyed by the batch id. A window's
+    current row is the one of the latest batch that touched it, so a late
+    version of an order moves it between windows without counting it twice.
     """
     journal = OrderJournal(spark, f"{root}/orders")
     journal.init_base(spark.createDataFrame([], ORDERS))
@@ -121,6 +126,7 @@ def stream_hourly_counts(spark: SparkSession, feed_path: str, root: str,
         rows = valid_feed_rows(batch).persist()
         _window_changes(journal, rows, batch_id).write.mode("overwrite") \
             .parquet(f"{root}/window_changes/batch={batch_id}")
+        _write_updated_windows(spark, root, batch_id)
         journal.write_batch(batch_id, rows)
         rows.unpersist()
         batch.unpersist()
@@ -129,10 +135,23 @@ def stream_hourly_counts(spark: SparkSession, feed_path: str, root: str,
     return hourly_windows(spark, root)
 
 
+_CHANGES = "window_start timestamp, d_orders long, d_revenue decimal(20,2), batch int"
+_WINDOWS = "window_start timestamp, orders long, revenue decimal(20,2), batch int"
+
+
+def _write_updated_windows(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Totals, through this batch, of the windows this batch changed."""
+    changes = spark.read.schema(_CHANGES).parquet(f"{root}/window_changes").where(F.col("batch") <= batch_id)
+    touched = changes.where(F.col("batch") == batch_id).select("window_start")
+    totals = (changes.join(touched, "window_start", "left_semi").groupBy("window_start")
+              .agg(F.sum("d_orders").cast("long").alias("orders"),
+                   F.sum("d_revenue").cast("decimal(20,2)").alias("revenue")))
+    totals.write.mode("overwrite").parquet(f"{root}/windows/batch={batch_id}")
+
+
 def hourly_windows(spark: SparkSession, root: str) -> DataFrame:
-    """The window table: summed changes per hour window, windows with orders only."""
-    changes = spark.read.schema("window_start timestamp, d_orders long, d_revenue decimal(20,2)") \
-        .parquet(f"{root}/window_changes")
-    totals = changes.groupBy("window_start").agg(F.sum("d_orders").cast("long").alias("orders"),
-                                                 F.sum("d_revenue").cast("decimal(20,2)").alias("revenue"))
-    return totals.where(F.col("orders") > 0)
+    """The window table: each window's row from the latest batch that touched it, windows with orders only."""
+    rows = spark.read.schema(_WINDOWS).parquet(f"{root}/windows")
+    latest = rows.groupBy("window_start").agg(F.max_by(F.struct("orders", "revenue"), "batch").alias("w"))
+    return latest.select("window_start", F.col("w.orders").alias("orders"),
+                         F.col("w.revenue").alias("revenue")).where(F.col("orders") > 0)
