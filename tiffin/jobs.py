@@ -323,3 +323,13 @@ def delivery_time_prediction(spark, data_dir):
 
 def churn_prediction(spark, data_dir):
     return learning.churn_prediction(_t(spark, data_dir))
+
+
+# Further analyses
+
+def customer_cohort_retention(spark, data_dir):
+    return customers.customer_cohort_retention(_t(spark, data_dir))
+
+
+def delivery_status_mismatches(spark, data_dir):
+    return quality.delivery_status_mismatches(_t(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.numeric import rounded_mean
+from tiffin.functions.numeric import rounded_mean, rounded_ratio
 from tiffin.functions.timeofday import in_year, one_year_before
 from tiffin.model import MONEY, Tables
 from tiffin.operators.joins import not_in_anti_join
@@ -140,3 +140,25 @@ def customer_profile(t: Tables) -> DataFrame:
                 F.col("best.item").alias("favourite_item"),
                 F.when(above_average_order(spend, t.orders), "Gold").otherwise("Silver").alias("segment"),
             ))
+
+
+def customer_cohort_retention(t: Tables) -> DataFrame:
+    """Share of each first-order-month cohort that orders again N months later.
+
+    A customer's cohort is the month of their first order. For each cohort and
+    each month offset with activity: active customers, cohort size and the
+    percentage, rounded half away from zero. Built from one row per customer
+    and one row per (customer, active month), so heavy customers add nothing
+    beyond their distinct months.
+    """
+    month = F.trunc("order_date", "month")
+    known = t.orders.where(F.col("customer_id").isNotNull())
+    active = known.select("customer_id", month.alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    offsets = (active.join(first, "customer_id")
+               .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+               .groupBy("cohort_month", "months_since").agg(F.count("*").alias("active_customers")))
+    return offsets.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "active_customers", "cohort_size",
+        rounded_ratio("active_customers", "cohort_size", factor=100).alias("retention_pct"))

@@ -47,6 +47,7 @@ ANALYSES = {
     "rider_efficiency_range": riders.rider_efficiency_range,
     "fastest_and_slowest_riders": riders.fastest_and_slowest_riders,
     "rider_scorecard": riders.rider_scorecard,
+    "customer_cohort_retention": customers.customer_cohort_retention,
 }
 
 

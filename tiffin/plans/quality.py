@@ -214,3 +214,21 @@ def validate_constraints(t: Tables, out_dir: str | None = None, on_violation: st
     return stored
 
 
+
+
+def delivery_status_mismatches(t: Tables) -> DataFrame:
+    """Orders whose status contradicts their deliveries.
+
+    'completed_not_delivered': status reads completed but no delivery row is
+    delivered. 'cancelled_but_delivered': status reads cancelled yet a delivery
+    row is delivered. Statuses are compared trimmed and case-blind, since the
+    tables carry variants such as 'COMPLETED '.
+    """
+    delivered = (t.deliveries.where(F.lower(F.trim("delivery_status")) == "delivered")
+                 .where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("delivered_rows")))
+    status = F.lower(F.trim("order_status"))
+    rows = t.orders.select("order_id", "order_status").join(delivered, "order_id", "left") \
+        .withColumn("delivered_rows", F.coalesce("delivered_rows", F.lit(0)).cast("long"))
+    issue = (F.when((status == "completed") & (F.col("delivered_rows") == 0), "completed_not_delivered")
+             .when((status == "cancelled") & (F.col("delivered_rows") > 0), "cancelled_but_delivered"))
+    return rows.select("order_id", "order_status", "delivered_rows", issue.alias("issue")).where(F.col("issue").isNotNull())
