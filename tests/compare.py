@@ -26,7 +26,7 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, Decimal):
-        return ("num", str(v.normalize()) if v == v.to_integral() or True else str(v))
+        return ("num", str(v.normalize()))
     if isinstance(v, int):
         return ("num", str(Decimal(v).normalize()))
     if isinstance(v, float):

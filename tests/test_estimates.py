@@ -5,13 +5,19 @@ from __future__ import annotations
 import math
 
 import pyspark.sql.functions as F
+import pytest
 
 from tiffin.model import load_tables
 from tiffin.plans import demand, riders
 
 
-def test_distinct_customers_within_error(spark, sf001):
-    t = load_tables(spark, sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_distinct_customers_within_error(spark, tables_dir):
+    t = load_tables(spark, tables_dir)
     est = demand.approx_distinct_customers_per_city(t).toPandas()
     exact = (t.orders.join(t.restaurants.select("restaurant_id", "city"), "restaurant_id")
              .groupBy("city", F.trunc("order_date", "month").alias("month"))
@@ -23,8 +29,8 @@ def test_distinct_customers_within_error(spark, sf001):
     assert ok.mean() >= 0.99
 
 
-def test_heavy_dishes_bounds(spark, sf001):
-    t = load_tables(spark, sf001)
+def test_heavy_dishes_bounds(spark, tables_dir):
+    t = load_tables(spark, tables_dir)
     got = demand.approx_top_dishes_per_city(t).toPandas()
     rows = t.orders.join(t.restaurants.select("restaurant_id", "city"), "restaurant_id")
     n = rows.groupBy("city").agg(F.count("*").alias("n")).toPandas()
@@ -39,8 +45,8 @@ def test_heavy_dishes_bounds(spark, sf001):
     assert (merged.order_count <= merged.c).all() and (merged.c - merged.order_count <= merged.n * 0.001).all()
 
 
-def test_minute_quantiles_rank_error(spark, sf001):
-    t = load_tables(spark, sf001)
+def test_minute_quantiles_rank_error(spark, tables_dir):
+    t = load_tables(spark, tables_dir)
     got = riders.rider_delivery_minutes_quantiles(t).toPandas().set_index("rider_id")
     rows = riders.trips(t).where((F.col("delivery_status") == "Delivered") & F.col("delivery_time").isNotNull()
                                  & F.col("rider_id").isNotNull()).select("rider_id", "minutes").toPandas()

@@ -59,8 +59,9 @@ def top_k_global(df: DataFrame, value: str, k: int, descending: bool = True) ->
     """
     distinct = df.select(F.col(value).alias("__v")).where(F.col("__v").isNotNull()).distinct()
     best = distinct.orderBy(F.col("__v").desc() if descending else F.col("__v").asc()).limit(k)
-    cutoff = best.select((F.min if descending else F.max)("__v")).scalar()
-    room_for_nulls = best.select(F.count("*") < k).scalar()
+    bounds = best.select(F.struct((F.min if descending else F.max)("__v").alias("cutoff"),
+                                  (F.count("*") < k).alias("room"))).scalar()
+    cutoff, room_for_nulls = bounds.getField("cutoff"), bounds.getField("room")
     v = F.col(value)
     passes = (v >= cutoff) if descending else (v <= cutoff)
     return df.where(F.coalesce(passes, F.lit(False)) | (v.isNull() & room_for_nulls))
