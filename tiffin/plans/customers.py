@@ -114,24 +114,23 @@ def customer_lifetime_value(t: Tables) -> DataFrame:
 def customer_profile(t: Tables) -> DataFrame:
     """One row per customer: orders, spend, first and last order, favourite dish and segment.
 
-    The favourite dish is the non-null item with most orders, ties to the
-    smallest text; it is picked with one ``min`` of (-count, item) per
-    customer, so no window runs over a heavy customer's rows.
+    Orders are scanned once into one row per (customer, dish); the customer's
+    totals and favourite dish (the non-null item with most orders, ties to
+    the smallest text, as one ``min`` of (-count, item)) come from those rows,
+    so no window runs over a heavy customer's orders.
     """
-    per_customer = t.orders.groupBy("customer_id").agg(
-        F.count("*").alias("orders"),
-        F.sum("total_amount").alias("spend"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-    )
-    dishes = (t.orders.where(F.col("order_item").isNotNull())
-              .groupBy("customer_id", "order_item").agg(F.count("*").alias("n")))
-    favourite = dishes.groupBy("customer_id").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("order_item").alias("item"))).alias("best"))
+    dishes = t.orders.groupBy("customer_id", "order_item").agg(
+        F.count("*").alias("n"), F.sum("total_amount").alias("spend"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    ranked_dish = F.when(F.col("order_item").isNotNull(),
+                         F.struct((-F.col("n")).alias("neg"), F.col("order_item").alias("item")))
+    per_customer = dishes.groupBy("customer_id").agg(
+        F.sum("n").alias("orders"), F.sum("spend").alias("spend"),
+        F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+        F.min(ranked_dish).alias("best"))
     spend = F.coalesce(F.col("spend"), F.lit(0).cast("decimal(20,2)"))
     return (t.customers.select("customer_id", "customer_name")
             .join(per_customer, "customer_id", "left")
-            .join(favourite, "customer_id", "left")
             .select(
                 "customer_id", "customer_name",
                 F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),

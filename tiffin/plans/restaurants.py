@@ -151,24 +151,33 @@ def restaurant_peak_day_ranked(t: Tables) -> DataFrame:
 
 
 def restaurant_scorecard(t: Tables) -> DataFrame:
-    """One row per restaurant: orders, revenue, undelivered orders, delivered rows and mean delivery minutes."""
-    counts = delivery_counts(t.deliveries)
-    per_order = t.orders.select("order_id", "restaurant_id", "total_amount").join(counts, "order_id", "left")
-    order_side = per_order.groupBy("restaurant_id").agg(
-        F.count("*").alias("orders"),
-        F.sum("total_amount").alias("revenue"),
-        F.count_if(F.col("n_deliveries").isNull()).alias("undelivered"),
-    )
-    trips = (t.deliveries.select("order_id", "delivery_status", "delivery_time")
-             .join(t.orders.select("order_id", "restaurant_id", "order_time"), "order_id")
+    """One row per restaurant: orders, revenue, undelivered orders, delivered rows and mean delivery minutes.
+
+    Orders and deliveries meet in one left join on ``order_id``; the per-order
+    aggregate that follows reuses that join's partitioning (order ids are
+    unique in orders), so each fact is shuffled once. Per-restaurant totals
+    then combine map-side before meeting the restaurants table.
+    """
+    trips = (t.orders.select("order_id", "restaurant_id", "total_amount", "order_time")
+             .join(t.deliveries.select("order_id", "delivery_status", "delivery_time", F.lit(1).alias("trip")),
+                   "order_id", "left")
              .withColumn("minutes", minutes_between("order_time", "delivery_time")))
-    trip_side = trips.groupBy("restaurant_id").agg(
-        F.count_if(F.col("delivery_status") == DELIVERED).alias("delivered_rows"),
+    per_order = trips.groupBy("order_id", "restaurant_id", "total_amount").agg(
+        F.count("trip").alias("n_trips"),
+        F.count_if(F.col("delivery_status") == DELIVERED).alias("n_delivered"),
         F.sum("minutes").alias("sum_minutes"),
         F.count("minutes").alias("n_minutes"),
     )
+    per_restaurant = per_order.groupBy("restaurant_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("total_amount").alias("revenue"),
+        F.count_if(F.col("n_trips") == 0).alias("undelivered"),
+        F.sum("n_delivered").cast("long").alias("delivered_rows"),
+        F.sum("sum_minutes").alias("sum_minutes"),
+        F.sum("n_minutes").alias("n_minutes"),
+    )
     zero = F.lit(0).cast("long")
-    return (t.restaurants.join(order_side, "restaurant_id", "left").join(trip_side, "restaurant_id", "left")
+    return (t.restaurants.join(per_restaurant, "restaurant_id", "left")
             .select(
                 "restaurant_id", "restaurant_name", "city",
                 F.coalesce("orders", zero).alias("orders"),
