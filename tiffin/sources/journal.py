@@ -76,17 +76,22 @@ class OrderJournal:
         schema = T.StructType([T.StructField(c, t, True) for c, t in VERSION_SCHEMA] + list(ORDERS.fields))
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def current(self, before_batch: int | None = None, keep_version: bool = False) -> DataFrame:
+    def current(self, before_batch: int | None = None, keep_version: bool = False,
+                only: DataFrame | None = None) -> DataFrame:
         """The current orders: the latest version of every order over base and batches.
 
         ``before_batch`` leaves out batch ``before_batch`` and later ones, giving
-        the table as it stood before that batch.
+        the table as it stood before that batch. ``only`` (a DataFrame with an
+        ``order_id`` column) restricts the result to those orders, filtering
+        rows before the per-order reduction.
         """
         base, through = self._base()
         rows = _versioned(base)
         batches = self._batch_rows(before_batch, through)
         if batches is not None:
             rows = rows.unionByName(_versioned(batches))
+        if only is not None:
+            rows = rows.join(only.select("order_id").distinct(), "order_id", "left_semi")
         merged = latest_versions(rows, keep_version=True)
         return merged if keep_version else merged.select(*ORDER_COLUMNS)
 

@@ -89,8 +89,7 @@ def hour_window(date_col: str = "order_date", time_col: str = "order_time"):
 def _window_changes(journal: OrderJournal, batch_rows: DataFrame, batch_id: int) -> DataFrame:
     """Signed per-window changes caused by one batch against the table before it."""
     latest = latest_versions(batch_rows, keep_version=True)
-    before = journal.current(before_batch=batch_id, keep_version=True)
-    prior = before.join(latest.select("order_id"), "order_id", "left_semi")
+    prior = journal.current(before_batch=batch_id, keep_version=True, only=latest)
     p = prior.select("order_id", version_key().alias("pv"), hour_window().alias("pw"),
                      F.col("total_amount").alias("pa"))
     n = latest.select("order_id", version_key().alias("nv"), hour_window().alias("nw"),
