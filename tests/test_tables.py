@@ -59,3 +59,26 @@ def test_publish_writes_every_analysis(spark, sf0001, scratch):
     t = load_tables(spark, sf0001)
     assert summary["order_time_slots"].rows == ANALYSES["order_time_slots"](t).count()
     assert spark.read.parquet(summary["rider_scorecard"].path).count() == t.riders.count()
+
+
+def test_constraint_report_rows_and_fail_mode(spark, sf0001, scratch):
+    import pytest
+
+    from tiffin.plans.quality import ConstraintViolation, validate_constraints
+    t = load_tables(spark, sf0001)
+    out = f"{scratch}/constraints"
+    counts = {(r.table_name, r.rule, r.column_name): r.violations for r in validate_constraints(t, out).collect()}
+    assert len(counts) == 23
+    rows = spark.read.parquet(f"{out}/rows")
+    per_check = {(r.table_name, r.rule, r.column_name): r["count"] for r in
+                 rows.groupBy("table_name", "rule", "column_name").count().collect()}
+    assert {k: v for k, v in counts.items() if v} == per_check
+    with pytest.raises(ConstraintViolation):
+        validate_constraints(t, f"{scratch}/constraints-fail", on_violation="fail")
+
+
+def test_command_line_lists_and_runs(spark, sf0001, scratch, capsys):
+    from tiffin.__main__ import main
+    assert main(["--list"]) == 0
+    assert "top_restaurant_per_city" in capsys.readouterr().out
+    assert main(["order_time_slots", sf0001, "--out", f"{scratch}/cli-slots", "--format", "csv"]) == 0
