@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pyspark.sql.functions as F
 import pytest
 
 from tiffin.functions.numeric import pct, rounded_mean

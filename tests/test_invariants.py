@@ -62,3 +62,19 @@ def test_results_do_not_depend_on_partitioning(spark, t, analysis):
         assert rows_of(analysis(skewed)) == rows_of(analysis(reshuffled))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stated_sort_orders(t):
+    slots = [r.total_order for r in demand.order_time_slots(t).collect()]
+    assert slots == sorted(slots, reverse=True)
+    labels = [r.order_count for r in demand.order_time_slot_labels(t).collect()]
+    assert labels == sorted(labels, reverse=True)
+    spend = [r.total_order_value for r in customers.high_value_customers(t, min_spend=1000).collect()]
+    assert spend and spend == sorted(spend, reverse=True)
+    undelivered = [r.not_delivered_order for r in restaurants.undelivered_orders(t).collect()]
+    assert undelivered == sorted(undelivered, reverse=True)
+    rider_ids = [r.rider_id for r in riders.rider_ratings(t).collect()]
+    assert rider_ids == sorted(rider_ids, key=lambda x: (x is not None, x))
+    seasonal = [(r.order_item, r.diff_order_item_count) for r in demand.seasonal_item_demand(t).collect()]
+    keys = [(item is not None, item or "", -n) for item, n in seasonal]
+    assert keys == sorted(keys)
