@@ -37,6 +37,7 @@ class OrderJournal:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.query = None  # the streaming query feeding this journal, when one runs in the background
 
     @property
     def batches_path(self) -> str:

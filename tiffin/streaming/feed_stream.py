@@ -49,19 +49,24 @@ def _quarantine(batch: DataFrame, root: str, batch_id: int) -> None:
         .parquet(f"{root}/quarantine/batch={batch_id}")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _run(stream: DataFrame, handler, checkpoint: str, every: str | None = None):
+    """Start the query: drain what is available and stop, or with ``every`` keep running."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def stream_merge_orders(spark: SparkSession, orders: DataFrame, feed_path: str, root: str,
-                        files_per_trigger: int | None = None, compact_every: int | None = None) -> OrderJournal:
+                        files_per_trigger: int | None = None, compact_every: int | None = None,
+                        every: str | None = None) -> OrderJournal:
     """Merge every available feed file into the orders table below ``root``; resumable.
 
     Processes what is available and returns; run it again (or on a schedule)
-    to pick up new files. Invalid rows go to ``root/quarantine``. With
+    to pick up new files; with ``every`` (such as ``"1 minute"``) the query keeps
+    running in the background and ``journal.query`` holds its handle. Invalid
+    rows go to ``root/quarantine``. With
     ``compact_every``, every that many batches the committed batches are
     folded into a new base, so reads stay short on a long-running stream.
     """
@@ -76,7 +81,7 @@ def stream_merge_orders(spark: SparkSession, orders: DataFrame, feed_path: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             journal.compact()
 
-    _run(feed_stream(spark, feed_path, files_per_trigger), handle, f"{root}/_checkpoint")
+    journal.query = _run(feed_stream(spark, feed_path, files_per_trigger), handle, f"{root}/_checkpoint", every)
     return journal
 
 
