@@ -333,3 +333,11 @@ def customer_cohort_retention(spark, data_dir):
 
 def delivery_status_mismatches(spark, data_dir):
     return quality.delivery_status_mismatches(_t(spark, data_dir))
+
+
+def restaurant_opening_hours_check(spark, data_dir):
+    return restaurants.restaurant_opening_hours_check(_t(spark, data_dir))
+
+
+def rider_payout_statement(spark, data_dir):
+    return riders.rider_payout_statement(_t(spark, data_dir))

@@ -48,6 +48,8 @@ ANALYSES = {
     "fastest_and_slowest_riders": riders.fastest_and_slowest_riders,
     "rider_scorecard": riders.rider_scorecard,
     "customer_cohort_retention": customers.customer_cohort_retention,
+    "restaurant_opening_hours_check": restaurants.restaurant_opening_hours_check,
+    "rider_payout_statement": riders.rider_payout_statement,
 }
 
 

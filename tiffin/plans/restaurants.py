@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.hours import is_open, opening_intervals
 from tiffin.functions.numeric import pct, rounded_mean
 from tiffin.functions.timeofday import in_year, minutes_between, month_label, month_start, \
     one_year_before, weekday_name
@@ -186,3 +187,25 @@ def restaurant_scorecard(t: Tables) -> DataFrame:
                 F.coalesce("delivered_rows", zero).alias("delivered_rows"),
                 rounded_mean("sum_minutes", "n_minutes").alias("avg_minutes"),
             ))
+
+
+def restaurant_opening_hours_check(t: Tables) -> DataFrame:
+    """Per restaurant: orders, and orders placed while its stated opening hours say it is closed.
+
+    Hours are parsed from free text (``tiffin.functions.hours``); unknown
+    hours give a null count. One row per distinct (restaurant_id,
+    restaurant_name, opening_hours). Opening hours change on whole minutes,
+    so orders are first counted per (restaurant, minute of the day): at most
+    1,440 rows per restaurant meet the restaurants table, whatever the volume.
+    """
+    per_minute = (t.orders.where(F.col("restaurant_id").isNotNull())
+                  .groupBy("restaurant_id", (F.floor(F.col("order_time") / 60) * 60).cast("int").alias("minute"))
+                  .agg(F.count("*").alias("n")))
+    hours = (t.restaurants.select("restaurant_id", "restaurant_name", "opening_hours").distinct()
+             .withColumn("intervals", opening_intervals("opening_hours")))
+    checked = hours.join(per_minute, "restaurant_id", "left").withColumn("open", is_open("intervals", "minute"))
+    known = F.max(F.col("intervals").isNotNull())
+    closed = F.coalesce(F.sum(F.when(~F.col("open"), F.col("n"))), F.lit(0))
+    return checked.groupBy("restaurant_id", "restaurant_name", "opening_hours").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orders"),
+        F.when(known, closed).cast("long").alias("outside_hours_orders"))

@@ -114,3 +114,23 @@ def rider_delivery_minutes_quantiles(t: Tables, accuracy: int = 10000) -> DataFr
     q = F.percentile_approx("minutes", [0.5, 0.9], accuracy)
     return rows.groupBy("rider_id").agg(F.count("*").alias("n"), q.alias("q")).select(
         "rider_id", "n", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
+
+
+def rider_payout_statement(t: Tables, rate: Decimal = DEFAULT_RATE, fast: int = 15, slow: int = 20) -> DataFrame:
+    """Per rider and order month, the delivered rows that earn a payout, their value and star counts.
+
+    Only rows with status exactly 'Delivered' and a known rider count. Earnings
+    are ``rate`` times the order value, exact to 4 places.
+    """
+    band = rating("minutes", fast, slow)
+    paid = trips(t).where((F.col("delivery_status") == DELIVERED) & F.col("rider_id").isNotNull())
+    per_month = paid.groupBy("rider_id", F.year("order_date").alias("yr"), F.month("order_date").alias("mon")).agg(
+        F.count("*").alias("delivered"),
+        F.sum("total_amount").alias("order_value"),
+        F.count_if(band == "5 star").alias("five_star"),
+        F.count_if(band == "4 star").alias("four_star"),
+        F.count_if(band == "3 star").alias("three_star"))
+    return per_month.select(
+        "rider_id", "yr", "mon", "delivered", F.col("order_value").cast("decimal(20,2)").alias("order_value"),
+        (F.col("order_value") * F.lit(Decimal(rate))).cast("decimal(24,4)").alias("earnings"),
+        "five_star", "four_star", "three_star")
