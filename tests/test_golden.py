@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyspark.sql.functions as F
+
 import pytest
 
 from tiffin.functions.numeric import pct, rounded_mean
@@ -139,3 +141,21 @@ def test_peak_hour_label_is_text_order(tables):
     got = dict(collect(demand.city_peak_hour_label(tables), "city", "peak_order_timing"))
     assert got["Delhi"] == "9 hrs"
     assert got["Pune"] == "23 hrs"  # '23 hrs' > '21 hrs' > '12 hrs' > '0 hrs' as text
+
+
+def test_opening_hours_forms(spark):
+    from tiffin.functions.hours import is_open, opening_intervals
+    texts = ["10:00-22:00", "11:00 AM - 11:00 PM", "12:00-15:00, 19:00-23:30", "18:00-02:00", "24 hours",
+             None, "closed", "25:00-26:00", "12:00 AM - 12:00 PM"]
+    df = spark.createDataFrame([(s,) for s in texts], "h string").select(
+        "h", opening_intervals("h").alias("iv"))
+    got = {r.h: r for r in df.select("h", "iv", is_open("iv", F.lit(hms(1))).alias("at1"),
+                                     is_open("iv", F.lit(hms(20))).alias("at20"),
+                                     is_open("iv", F.lit(hms(16))).alias("at16")).collect()}
+    assert [tuple(i) for i in got["12:00-15:00, 19:00-23:30"].iv] == [(hms(12), hms(15)), (hms(19), hms(23, 30))]
+    assert [tuple(i) for i in got["11:00 AM - 11:00 PM"].iv] == [(hms(11), hms(23))]
+    assert (got["18:00-02:00"].at1, got["18:00-02:00"].at20, got["18:00-02:00"].at16) == (True, True, False)
+    assert got["12:00-15:00, 19:00-23:30"].at16 is False and got["12:00-15:00, 19:00-23:30"].at20 is True
+    assert got["24 hours"].at1 and got["12:00 AM - 12:00 PM"].at1 and not got["12:00 AM - 12:00 PM"].at20
+    for unknown in (None, "closed", "25:00-26:00"):
+        assert got[unknown].iv is None and got[unknown].at1 is None
