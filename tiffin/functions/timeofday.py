@@ -52,12 +52,6 @@ def in_year(date: Column | str, year: int) -> Column:
     return (d >= F.lit(lo)) & (d < F.lit(hi))
 
 
-def in_years(date: Column | str, first: int, last: int) -> Column:
-    """True when a date falls in the calendar years ``first`` to ``last``."""
-    d = _col(date)
-    return (d >= F.lit(dt.date(first, 1, 1))) & (d < F.lit(dt.date(last + 1, 1, 1)))
-
-
 def one_year_before(as_of: str | dt.date | None) -> Column:
     """``as_of`` minus one calendar year (29 February goes to 28 February).
 

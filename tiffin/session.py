@@ -41,17 +41,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return conf or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is set."""
-    found = checkpoint_root(spark)
-    if found:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(found)
-        return found
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
-
-
 def output_root(spark: SparkSession) -> str:
     """Shared folder for the outputs of jobs that write.
 
