@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tiffin.functions.numeric import pct, rounded_mean
 from tiffin.functions.parsing import FEED_FIELDS, failure_reason
 
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 
 
 def expected_pct(n: int, d: int) -> str | None:
