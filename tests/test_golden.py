@@ -73,8 +73,16 @@ def test_rounded_mean_is_exact(spark):
     assert [r[0] for r in df.select(rounded_mean("s", "n")).collect()] == [Decimal("0.03"), Decimal("0.33"), Decimal("-0.03")]
 
 
-def test_one_year_before_leap_day():
-    assert one_year_before("2024-02-29") is not None
+def test_one_year_before_leap_day(spark):
+    row = spark.range(1).select(one_year_before("2024-02-29").alias("a"), one_year_before("2024-09-02").alias("b"),
+                                one_year_before(None).alias("c"), F.add_months(F.current_date(), -12).alias("d")).first()
+    assert row.a == D(2023, 2, 28) and row.b == D(2023, 9, 2) and row.c == row.d
+
+
+def test_moving_anchor_date(tables):
+    # With today as the anchor, only orders from the last year count; the fixture's orders are older.
+    assert customers.customer_top_dishes(tables, as_of=None).count() == 0
+    assert restaurants.top_restaurant_per_city(tables, as_of=None).count() == 0
 
 
 def test_not_in_semantics(spark):
