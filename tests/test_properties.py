@@ -99,3 +99,31 @@ def test_feed_rules_match_plain_statement(spark, rows):
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], ", ".join(f"{c} string" for c in cols))
     got = [r[0] for r in df.select(failure_reason()).collect()]
     assert got == [plain_reason(r) for r in rows]
+
+
+def _key(row):
+    """Python ordering of versions: arrival, file, line, then values with nulls lowest."""
+    return tuple((v is not None, v) for v in (row[1], row[2], row[3], *row[4:]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(
+    st.integers(1, 4),                                                   # order_id
+    st.sampled_from([dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 1, 10)]),  # received_at
+    st.sampled_from(["f1.csv", "f2.csv"]), st.integers(1, 2),            # source_file, line_no
+    st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.integers(1, 3)),
+    st.one_of(st.none(), st.sampled_from(["Dosa", "Thali"])),
+    st.sampled_from([dt.date(2024, 1, 1)]), st.integers(0, 2), st.sampled_from(["Completed", "Pending"]),
+    st.sampled_from([Decimal("1.00"), Decimal("2.50")]),
+), min_size=1, max_size=40))
+def test_latest_version_matches_brute_force(spark, rows):
+    from tiffin.sources.feed import latest_versions
+    schema = ("order_id long, received_at timestamp, source_file string, line_no long, customer_id long, "
+              "restaurant_id long, order_item string, order_date date, order_time int, order_status string, "
+              "total_amount decimal(10,2)")
+    got = {r.order_id: tuple(r) for r in latest_versions(spark.createDataFrame(rows, schema)).collect()}
+    best = {}
+    for r in rows:
+        if r[0] not in best or _key(r) > _key(best[r[0]]):
+            best[r[0]] = r
+    assert got == {k: (k, *v[4:]) for k, v in best.items()}
