@@ -82,3 +82,37 @@ def test_command_line_lists_and_runs(spark, sf0001, scratch, capsys):
     assert main(["--list"]) == 0
     assert "top_restaurant_per_city" in capsys.readouterr().out
     assert main(["order_time_slots", sf0001, "--out", f"{scratch}/cli-slots", "--format", "csv"]) == 0
+
+
+def test_csv_import_reads_clock_times_and_counts_bad_values(spark, sf0001, scratch):
+    from tiffin.plans.quality import raw_type_violations
+    from tiffin.sources.tables import read_text_table
+    orders = load_tables(spark, sf0001).orders
+    clock = F.format_string("%02d:%02d:%02d", F.floor(F.col("order_time") / 3600),
+                            F.floor(F.col("order_time") % 3600 / 60), F.col("order_time") % 60)
+    as_text = orders.select(*[clock.alias(c) if c == "order_time" else F.col(c).cast("string").alias(c)
+                              for c in orders.columns])
+    # Made-up broken rows for the test: an unreadable amount, an impossible time and an overlong status.
+    broken = spark.createDataFrame([
+        ("900000001", "1", "1", "Dosa", "2024-01-01", "10:00:00", "Completed", "12,50"),
+        ("900000002", "1", "1", "Dosa", "2024-01-01", "25:00:00", "Completed", "5.00"),
+        ("900000003", "1", "1", "Dosa", "2024-01-01", "10:00:00", "x" * 21, "5.00"),
+    ], as_text.schema)
+    path = f"{scratch}/orders-csv"
+    (as_text.unionByName(broken).coalesce(2).write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    create_namespace(spark, "market_c")
+    drop_tables(spark, "market_c")
+    create_tables(spark, "market_c")
+    import_table(spark, "market_c", "orders", path, fmt="csv")
+    loaded = scan(spark, "orders", namespace="market_c")
+    assert rows_of(loaded.where(F.col("order_id") < 900000000)) == rows_of(orders)
+    assert loaded.where(F.col("order_id") == 900000001).first().total_amount is None
+    assert loaded.where(F.col("order_id") == 900000002).first().order_time is None
+    counts = {r.column_name: r.violations for r in raw_type_violations(read_text_table(spark, "orders", path),
+                                                                      "orders").collect()}
+    base = {r.column_name: r.violations for r in raw_type_violations(as_text, "orders").collect()}
+    assert counts["total_amount"] - base["total_amount"] == 1
+    assert counts["order_time"] - base["order_time"] == 1
+    assert counts["order_status"] - base["order_status"] == 1
+    drop_tables(spark, "market_c")

@@ -127,6 +127,9 @@ REQUIRED = {
     "deliveries": ["delivery_id"],
 }
 
+# Times of day, held as seconds after midnight and written as 'HH:MM:SS' in text files.
+TIME_COLUMNS = {("orders", "order_time"), ("deliveries", "delivery_time")}
+
 # Column defaults declared by the schema.
 DEFAULTS = {
     ("orders", "order_status"): "Pending",

@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.model import DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TEXT_LIMITS, Tables, stored_name
+from tiffin.functions.parsing import typed_value
+from tiffin.model import (DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, TEXT_LIMITS, TIME_COLUMNS, Tables,
+                          stored_name)
 
 # Columns each null audit looks at; a row with several nulls counts once.
 NULL_AUDITS = (
@@ -216,6 +218,28 @@ def validate_constraints(t: Tables, out_dir: str | None = None, on_violation: st
 
 
 
+def raw_type_violations(raw: DataFrame, table: str) -> DataFrame:
+    """Per declared column of a table received as text: values unreadable as the type or too long.
+
+    A non-empty value that does not convert (see
+    :func:`tiffin.sources.tables.typed_from_text`), or text longer than the
+    declared length, is a violation; empty values are not. One row per column.
+    """
+    aggs = []
+    for f in SCHEMAS[table].fields:
+        text = F.col(f.name)
+        present = text.isNotNull() & (F.trim(text) != "")
+        bad = present & typed_value(text, f.dataType, (table, f.name) in TIME_COLUMNS).isNull()
+        limit = TEXT_LIMITS.get((table, f.name))
+        if limit is not None:
+            bad = bad | (F.length(text) > limit)
+        aggs.append(F.count_if(bad).alias(f.name))
+    names = [f.name for f in SCHEMAS[table].fields]
+    stack = ", ".join(f"'{n}', `{n}`" for n in names)
+    return raw.agg(*aggs).selectExpr(f"stack({len(names)}, {stack}) as (column_name, violations)") \
+        .select("column_name", F.col("violations").cast("long"))
+
+
 def delivery_status_mismatches(t: Tables) -> DataFrame:
     """Orders whose status contradicts their deliveries.
 
