@@ -116,3 +116,20 @@ def test_csv_import_reads_clock_times_and_counts_bad_values(spark, sf0001, scrat
     assert counts["order_time"] - base["order_time"] == 1
     assert counts["order_status"] - base["order_status"] == 1
     drop_tables(spark, "market_c")
+
+
+def test_month_partitions_are_pruned_by_date_filters(spark, sf0001, scratch):
+    from tiffin.plans import customers, demand, restaurants
+    from tiffin.plans.feed_merge import read_orders_by_month
+    from tiffin.sources.tables import write_partitioned_by_month
+    t = load_tables(spark, sf0001)
+    path = f"{scratch}/orders-by-month-pruning"
+    write_partitioned_by_month(t.orders, path, partitions=4)
+    by_month = t.replace(orders=read_orders_by_month(spark, path))
+    for analysis in (restaurants.top_restaurant_per_city, restaurants.cancellation_rates,
+                     customers.churned_customer_ids, customers.customer_top_dishes,
+                     demand.city_revenue_rank_for_year):
+        pruned = analysis(by_month)
+        plan = pruned._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(order_month" in plan, analysis.__name__
+        assert rows_of(pruned) == rows_of(analysis(t)), analysis.__name__

@@ -70,3 +70,23 @@ def one_year_before(as_of: str | dt.date | None) -> Column:
 def month_start(date: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(date), "month")
+
+
+def prune_months(orders, lo=None, hi=None):
+    """Orders restricted to months that can hold dates in [lo, hi), when stored by ``order_month``.
+
+    Tables written partitioned by month carry an ``order_month`` column; a
+    bound on it lets Spark skip whole partitions, which a filter on
+    ``order_date`` alone cannot. Other tables are returned unchanged. The
+    caller keeps its exact date filter: this one only narrows what is read.
+    """
+    if "order_month" not in orders.columns:
+        return orders
+    month = F.col("order_month")
+    if lo is not None:
+        lo_col = lo if isinstance(lo, Column) else F.lit(lo if isinstance(lo, dt.date) else dt.date.fromisoformat(lo))
+        orders = orders.where(month >= F.trunc(lo_col, "month"))
+    if hi is not None:
+        hi_col = hi if isinstance(hi, Column) else F.lit(hi if isinstance(hi, dt.date) else dt.date.fromisoformat(hi))
+        orders = orders.where(month < hi_col)
+    return orders

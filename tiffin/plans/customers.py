@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.numeric import rounded_mean, rounded_ratio
-from tiffin.functions.timeofday import in_year, one_year_before
+from tiffin.functions.timeofday import in_year, one_year_before, prune_months, year_bounds
 from tiffin.model import MONEY, Tables
 from tiffin.operators.joins import not_in_anti_join
 from tiffin.operators.ranking import top_k_global
@@ -30,6 +30,11 @@ def _by_name(t: Tables) -> DataFrame:
         t.customers.select("customer_id", "customer_name"), "customer_id")
 
 
+def _year(t: Tables, year: int) -> DataFrame:
+    lo, hi = year_bounds(year)
+    return prune_months(t.orders, lo, hi)
+
+
 def above_average_order(spend: Column, orders: DataFrame) -> Column:
     """True when ``spend`` exceeds the mean non-null amount of ``orders``, compared exactly.
 
@@ -47,7 +52,8 @@ def customer_top_dishes(t: Tables, name: str = DEFAULT_NAME, as_of: str | None =
     Namesakes share one ranking; orders after ``as_of`` count too.
     """
     named = t.customers.where(F.col("customer_name") == name).select("customer_id", "customer_name")
-    recent = t.orders.where(F.col("order_date") >= one_year_before(as_of)).select("customer_id", "order_item")
+    cutoff = one_year_before(as_of)
+    recent = prune_months(t.orders, lo=cutoff).where(F.col("order_date") >= cutoff).select("customer_id", "order_item")
     counts = (recent.join(named, "customer_id")
               .groupBy("customer_id", "customer_name", "order_item")
               .agg(F.count("*").alias("total_orders")))
@@ -80,18 +86,19 @@ def churned_customers(t: Tables, previous: int = 2023, current: int = 2024) -> D
     One order in ``current`` without a customer empties the result; no order in
     ``current`` at all returns every customer of ``previous``.
     """
-    before = (t.orders.where(in_year("order_date", previous) & F.col("customer_id").isNotNull())
+    before = (_year(t, previous).where(in_year("order_date", previous) & F.col("customer_id").isNotNull())
               .select("customer_id").distinct())
-    now = t.orders.where(in_year("order_date", current)).select("customer_id")
+    now = _year(t, current).where(in_year("order_date", current)).select("customer_id")
     return not_in_anti_join(before, now, "customer_id", "customer_id")
 
 
 def churned_customer_ids(t: Tables, previous: int = 2023, current: int = 2024) -> DataFrame:
     """Customers who ordered in ``previous`` but not in ``current``; orders without a customer are ignored."""
-    before = (t.orders.where(in_year("order_date", previous) & F.col("customer_id").isNotNull())
+    before = (_year(t, previous).where(in_year("order_date", previous) & F.col("customer_id").isNotNull())
               .groupBy("customer_id")
               .agg(F.max("order_date").alias("last_order_date"), F.count("*").alias("previous_orders")))
-    now = t.orders.where(in_year("order_date", current) & F.col("customer_id").isNotNull()).select("customer_id")
+    now = _year(t, current).where(in_year("order_date", current) & F.col("customer_id").isNotNull()) \
+        .select("customer_id")
     return before.join(now, "customer_id", "left_anti")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.categories import hour_label, season, slot_label, slot_start
 from tiffin.functions.numeric import pct
-from tiffin.functions.timeofday import in_year
+from tiffin.functions.timeofday import in_year, prune_months, year_bounds
 from tiffin.model import MONEY, Tables
 from tiffin.operators.joins import delivery_counts
 from tiffin.operators.ranking import keep_top, rank_within
@@ -71,7 +71,8 @@ def seasonal_item_demand(t: Tables) -> DataFrame:
 
 def city_revenue_rank(t: Tables, year: int | None = None) -> DataFrame:
     """Cities ranked by revenue, highest first, with gaps after ties; optionally within one year."""
-    orders = t.orders if year is None else t.orders.where(in_year("order_date", year))
+    orders = t.orders if year is None else \
+        prune_months(t.orders, *year_bounds(year)).where(in_year("order_date", year))
     per_city = _per_city(t, orders, [], [F.sum("total_amount").alias("rev")], [F.sum("rev").cast(MONEY).alias("total_rev")])
     # One row per city: the global rank runs over a bounded number of rows.
     return rank_within(per_city, [], "total_rev", "rnk", method="rank")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.hours import is_open, opening_intervals
 from tiffin.functions.numeric import pct, rounded_mean
 from tiffin.functions.timeofday import in_year, minutes_between, month_label, month_start, \
-    one_year_before, weekday_name
+    one_year_before, prune_months, weekday_name, year_bounds
 from tiffin.model import MONEY, Tables
 from tiffin.operators.joins import delivery_counts, not_in_anti_join
 from tiffin.operators.ranking import keep_top, rank_within
@@ -53,7 +53,8 @@ def undelivered_orders_by_name(t: Tables) -> DataFrame:
 
 def _recent_revenue(t: Tables, as_of: str | dt.date | None) -> DataFrame:
     """Revenue per (restaurant name, city) for orders since one year before ``as_of``."""
-    per_restaurant = (t.orders.where(F.col("order_date") >= one_year_before(as_of))
+    cutoff = one_year_before(as_of)
+    per_restaurant = (prune_months(t.orders, lo=cutoff).where(F.col("order_date") >= cutoff)
                       .groupBy("restaurant_id").agg(F.sum("total_amount").alias("revenue")))
     return (per_restaurant.join(_places(t), "restaurant_id")
             .groupBy("restaurant_name", "city").agg(F.sum("revenue").cast(MONEY).alias("revenue")))
@@ -78,7 +79,8 @@ def cancellation_rates(t: Tables, previous: int = 2023, current: int = 2024) ->
     replaces the row-multiplying join by one row per order. Only restaurants
     with orders in both years are kept.
     """
-    orders = (t.orders.where(F.col("restaurant_id").isNotNull()
+    lo, hi = year_bounds(min(previous, current))[0], year_bounds(max(previous, current))[1]
+    orders = (prune_months(t.orders, lo, hi).where(F.col("restaurant_id").isNotNull()
                              & (in_year("order_date", previous) | in_year("order_date", current)))
               .select("order_id", "restaurant_id", F.year("order_date").alias("yr")))
     joined = orders.join(delivery_counts(t.deliveries), "order_id", "left")
