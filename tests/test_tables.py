@@ -127,9 +127,11 @@ def test_month_partitions_are_pruned_by_date_filters(spark, sf0001, scratch):
     write_partitioned_by_month(t.orders, path, partitions=4)
     by_month = t.replace(orders=read_orders_by_month(spark, path))
     for analysis in (restaurants.top_restaurant_per_city, restaurants.cancellation_rates,
+                     restaurants.restaurant_monthly_growth,
                      customers.churned_customer_ids, customers.customer_top_dishes,
                      demand.city_revenue_rank_for_year):
         pruned = analysis(by_month)
         plan = pruned._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters: [isnotnull(order_month" in plan, analysis.__name__
+        filters = [part.split("]", 1)[0] for part in plan.split("PartitionFilters: [")[1:]]
+        assert any("order_month" in f for f in filters), analysis.__name__
         assert rows_of(pruned) == rows_of(analysis(t)), analysis.__name__

@@ -124,6 +124,9 @@ def restaurant_monthly_growth(t: Tables, exclude_year: int = 2024) -> DataFrame:
     '01/2023' before '02/2022'; :func:`restaurant_calendar_growth` orders by date.
     """
     orders = t.orders.where(~in_year("order_date", exclude_year))
+    if "order_month" in orders.columns:
+        # Month-partitioned orders skip the excluded year's partitions outright.
+        orders = orders.where(~in_year("order_month", exclude_year))
     counts = _delivered_per_month(t, orders).withColumn("month_year", month_label("month"))
     return _growth(counts, "month_year")
 
