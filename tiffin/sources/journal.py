@@ -51,12 +51,22 @@ class OrderJournal:
         if not self.has_base():
             write_version(orders.select(*ORDER_COLUMNS), f"{self.root}/base")
 
-    def _base(self) -> tuple[DataFrame, int]:
-        versions = committed_versions(self.spark, f"{self.root}/base")
-        path = f"{self.root}/base/version={versions[-1]:06d}"
-        through = -1
+    def _through(self, path: str) -> int:
         if path_exists(self.spark, f"{path}/_through_batch"):
-            through = int(self.spark.read.text(f"{path}/_through_batch").first()[0])
+            return int(self.spark.read.text(f"{path}/_through_batch").first()[0])
+        return -1
+
+    def _base(self, before_batch: int | None = None) -> tuple[DataFrame, int]:
+        """The newest base, or with ``before_batch`` the newest that folds in only earlier batches.
+
+        A batch replayed after a compaction that already included it must see
+        the table as it was before the batch, so older bases are kept.
+        """
+        paths = [f"{self.root}/base/version={v:06d}" for v in committed_versions(self.spark, f"{self.root}/base")]
+        candidates = [(p, self._through(p)) for p in reversed(paths)]
+        if before_batch is not None:
+            candidates = [(p, t) for p, t in candidates if t < before_batch]
+        path, through = candidates[0]
         schema = T.StructType([*ORDERS.fields, *[T.StructField(c, t, True) for c, t in VERSION_SCHEMA]])
         base = self.spark.read.schema(schema).parquet(path)
         return base, through
@@ -86,7 +96,7 @@ class OrderJournal:
         ``order_id`` column) restricts the result to those orders, filtering
         rows before the per-order reduction.
         """
-        base, through = self._base()
+        base, through = self._base(before_batch)
         rows = _versioned(base)
         batches = self._batch_rows(before_batch, through)
         if batches is not None:

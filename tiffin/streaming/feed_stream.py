@@ -112,7 +112,7 @@ def _window_changes(journal: OrderJournal, batch_rows: DataFrame, batch_id: int)
 
 
 def stream_hourly_counts(spark: SparkSession, feed_path: str, root: str,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None, compact_every: int | None = None) -> DataFrame:
     """Keep orders and revenue per hour of order time from the feed stream; return the windows.
 
     Each batch writes its valid rows to the order journal, its signed window
@@ -120,6 +120,8 @@ def stream_hourly_counts(spark: SparkSession, feed_path: str, root: str,
     touched to ``root/windows``; all are keyed by the batch id. A window's
     current row is the one of the latest batch that touched it, so a late
     version of an order moves it between windows without counting it twice.
+    With ``compact_every``, the order state is folded into a new base every
+    that many batches, so each batch's lookup of earlier versions stays short.
     """
     journal = OrderJournal(spark, f"{root}/orders")
     journal.init_base(spark.createDataFrame([], ORDERS))
@@ -134,6 +136,8 @@ def stream_hourly_counts(spark: SparkSession, feed_path: str, root: str,
         journal.write_batch(batch_id, rows)
         rows.unpersist()
         batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            journal.compact()
 
     _run(feed_stream(spark, feed_path, files_per_trigger), handle, f"{root}/_checkpoint")
     return hourly_windows(spark, root)
