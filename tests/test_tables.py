@@ -82,6 +82,9 @@ def test_command_line_lists_and_runs(spark, sf0001, scratch, capsys):
     assert main(["--list"]) == 0
     assert "top_restaurant_per_city" in capsys.readouterr().out
     assert main(["order_time_slots", sf0001, "--out", f"{scratch}/cli-slots", "--format", "csv"]) == 0
+    assert spark.read.option("header", True).csv(f"{scratch}/cli-slots").count() == 12
+    assert main(["top_restaurant_per_city", sf0001, "--explain"]) == 0
+    assert "PushedFilters" in capsys.readouterr().out
 
 
 def test_csv_import_reads_clock_times_and_counts_bad_values(spark, sf0001, scratch):

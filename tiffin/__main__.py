@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m tiffin JOB DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m tiffin JOB DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N] [--explain]
     python -m tiffin --list
 
 Without ``--out`` the first rows are printed; with it the whole result is
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", default=None, help="Spark master; default from the environment")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the job's formatted plan instead of running it")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(job_names()))
@@ -43,7 +44,9 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
             writer = writer.option("header", True)
