@@ -13,8 +13,9 @@ apply and batch boundaries do not matter.
 Hourly counts cannot be a plain streaming aggregation: a later version of an
 order can move it to another hour or change its amount, and a streaming sum
 cannot take a row back. Each batch therefore compares its orders with their
-previous versions and writes signed changes per hour window; the window
-table is the sum of those changes.
+previous versions and writes signed changes per hour window, then the new
+totals of the windows it touched; a window's current row is the one from the
+latest batch that touched it.
 """
 
 from __future__ import annotations
