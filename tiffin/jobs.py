@@ -341,3 +341,7 @@ def restaurant_opening_hours_check(spark: SparkSession, data_dir: str) -> DataFr
 
 def rider_payout_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.rider_payout_statement(_t(spark, data_dir))
+
+
+def city_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return riders.city_delivery_performance(_t(spark, data_dir))

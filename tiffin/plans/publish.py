@@ -50,6 +50,7 @@ ANALYSES = {
     "customer_cohort_retention": customers.customer_cohort_retention,
     "restaurant_opening_hours_check": restaurants.restaurant_opening_hours_check,
     "rider_payout_statement": riders.rider_payout_statement,
+    "city_delivery_performance": riders.city_delivery_performance,
 }
 
 

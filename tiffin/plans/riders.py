@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.categories import rating
-from tiffin.functions.numeric import rounded_mean
+from tiffin.functions.numeric import pct, rounded_mean
 from tiffin.functions.timeofday import minutes_between
 from tiffin.model import Tables
 
@@ -24,7 +24,7 @@ DEFAULT_RATE = Decimal("0.08")
 
 def trips(t: Tables) -> DataFrame:
     """Deliveries matched to their orders (inner), with ``minutes`` from order to delivery."""
-    orders = t.orders.select("order_id", "order_date", "order_time", "total_amount")
+    orders = t.orders.select("order_id", "restaurant_id", "order_date", "order_time", "total_amount")
     return (t.deliveries.join(orders, "order_id")
             .withColumn("minutes", minutes_between("order_time", "delivery_time")))
 
@@ -134,3 +134,24 @@ def rider_payout_statement(t: Tables, rate: Decimal = DEFAULT_RATE, fast: int =
         "rider_id", "yr", "mon", "delivered", F.col("order_value").cast("decimal(20,2)").alias("order_value"),
         (F.col("order_value") * F.lit(Decimal(rate))).cast("decimal(24,4)").alias("earnings"),
         "five_star", "four_star", "three_star")
+
+
+def city_delivery_performance(t: Tables, late_after: int = 30) -> DataFrame:
+    """Per city and order month: delivered rows with a time, their mean minutes and the share over ``late_after``.
+
+    Rows are counted per (restaurant, month) right after the deliveries-orders
+    join and only those partial counts meet the restaurants table; orders of
+    unknown restaurants are left out, a null city is one city.
+    """
+    timed = trips(t).where((F.col("delivery_status") == DELIVERED) & F.col("minutes").isNotNull())
+    per_restaurant = (timed
+                      .groupBy("restaurant_id", F.year("order_date").alias("yr"), F.month("order_date").alias("mon"))
+                      .agg(F.count("*").alias("n"), F.sum("minutes").alias("m"),
+                           F.count_if(F.col("minutes") > late_after).alias("late")))
+    per_city = (per_restaurant.join(t.restaurants.select("restaurant_id", "city"), "restaurant_id")
+                .groupBy("city", "yr", "mon")
+                .agg(F.sum("n").cast("long").alias("delivered_rows"), F.sum("m").alias("m"),
+                     F.sum("late").cast("long").alias("late_rows")))
+    return per_city.select("city", "yr", "mon", "delivered_rows",
+                           rounded_mean("m", "delivered_rows").alias("avg_minutes"), "late_rows",
+                           pct("late_rows", "delivered_rows").alias("late_share"))
