@@ -138,3 +138,10 @@ def test_month_partitions_are_pruned_by_date_filters(spark, sf0001, scratch):
         filters = [part.split("]", 1)[0] for part in plan.split("PartitionFilters: [")[1:]]
         assert any("order_month" in f for f in filters), analysis.__name__
         assert rows_of(pruned) == rows_of(analysis(t)), analysis.__name__
+
+
+def test_constraint_counts_without_report_agree(spark, scratch, data_root):
+    from tiffin.plans.quality import validate_constraints
+    t = load_tables(spark, f"{data_root}/odd")
+    written = rows_of(validate_constraints(t, f"{scratch}/constraints-odd"))
+    assert rows_of(validate_constraints(t).select("table_name", "rule", "column_name", "violations")) == written
