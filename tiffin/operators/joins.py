@@ -22,7 +22,9 @@ def not_in_anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     keys = right.select(F.col(right_key).alias("__k"))
     right_has_null = keys.where(F.col("__k").isNull()).exists()
     right_is_empty = ~keys.exists()
-    unmatched = left.join(keys.where(F.col("__k").isNotNull()),
+    # Distinct keys combine map-side, so repeated keys cross the shuffle about once per task;
+    # the anti join then reuses that partitioning.
+    unmatched = left.join(keys.where(F.col("__k").isNotNull()).distinct(),
                           left[left_key] == F.col("__k"), "left_anti")
     return unmatched.where(~right_has_null & (F.col(left_key).isNotNull() | right_is_empty))
 

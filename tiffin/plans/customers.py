@@ -98,7 +98,7 @@ def churned_customer_ids(t: Tables, previous: int = 2023, current: int = 2024) -
               .groupBy("customer_id")
               .agg(F.max("order_date").alias("last_order_date"), F.count("*").alias("previous_orders")))
     now = _year(t, current).where(in_year("order_date", current) & F.col("customer_id").isNotNull()) \
-        .select("customer_id")
+        .select("customer_id").distinct()
     return before.join(now, "customer_id", "left_anti")
 
 
