@@ -4,8 +4,9 @@ Merging a batch of feed rows into a large orders table by rewriting the table
 costs the whole table per batch. Here a batch is committed by writing only
 its own valid rows to ``batches/batch=N``; the current table is read as the
 base plus every committed batch, reduced to the latest version per order id
-(``tiffin.sources.feed.latest_versions``). Base rows carry no version, so
-any feed row for the same order replaces them.
+(``tiffin.sources.feed.latest_versions``). Rows of the starting table carry
+no version, so any feed row for the same order replaces them; a compacted
+base keeps each row's version, so later batches are still compared fairly.
 
 A batch folder is rewritten whole when the same batch runs again, so
 replaying a batch after a failure never applies its rows twice, and applying
