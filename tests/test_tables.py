@@ -145,3 +145,16 @@ def test_constraint_counts_without_report_agree(spark, scratch, data_root):
     t = load_tables(spark, f"{data_root}/odd")
     written = rows_of(validate_constraints(t, f"{scratch}/constraints-odd"))
     assert rows_of(validate_constraints(t).select("table_name", "rule", "column_name", "violations")) == written
+
+
+def test_every_table_scans_whole(spark, data_root):
+    from tests.compare import duck
+    from tiffin.sources.tables import read_feed
+    folder = f"{data_root}/odd"
+    con = duck(folder)
+    for table in ("restaurants", "customers", "riders", "orders", "deliveries"):
+        stored = stored_name(table)
+        assert scan(spark, table, data_dir=folder).count() == con.sql(f"SELECT count(*) FROM {stored}").fetchall()[0][0]
+    feed = read_feed(spark, f"{folder}/order_feed.parquet")
+    assert feed.count() == con.sql("SELECT count(*) FROM order_feed").fetchall()[0][0]
+    assert [f.dataType.simpleString() for f in feed.schema.fields][3:] == ["string"] * 8
