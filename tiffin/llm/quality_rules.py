@@ -28,7 +28,7 @@ Rule = Callable[[Column], Column]
 RULES: dict[str, Rule] = {
     "word_length": lambda text: F.expr("word_chars < 2 * n_words or word_chars > 20 * n_words"),
     "symbols": lambda text: F.expr("10 * n_symbols > n_words"),
-    "repeated_lines": lambda text: 10 * F.col("n_dup_lines") > 3 * F.size(F.split(text, "\n")),
+    "repeated_lines": lambda text: (F.col("n_dup_lines") > 2) & (10 * F.col("n_dup_lines") > 3 * F.size(F.split(text, "\n"))),
     "few_letters": lambda text: 10 * F.length(F.regexp_replace(text, r"[^\p{L}]", "")) < 6 * F.col("word_chars"),
     "one_character": lambda text: text.rlike(r"(\S)\1{49}"),
     "few_distinct_words": lambda text: 10 * F.size(F.array_distinct(F.split(F.lower(text), "[ \t\n]+"))) < F.col("n_words"),
