@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +46,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
     condition = reduce(lambda a, b: a & b, (left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys))
     return left.join(renamed, condition, how).drop(*(f"_right_{k}" for k in keys))
+
+
+def local_file(spark: SparkSession, path: str) -> Callable[[], str]:
+    """Ship a small file to every executor; the result tells a task where its copy lies."""
+    spark.sparkContext.addFile(path)
+    name = os.path.basename(path)
+    return lambda: SparkFiles.get(name)

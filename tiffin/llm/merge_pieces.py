@@ -19,11 +19,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.chunks import ChunkTokens
+from tiffin.llm.frames import local_file
 from tiffin.llm.textbatch import text_slices
 
 SPACE = "▁"
@@ -117,13 +117,6 @@ def encoder(model_path: str) -> MergePieces:
     return MergePieces(model_path)
 
 
-def local_file(spark, path: str) -> Callable[[], str]:
-    """Ship a small file to every executor; the result tells a task where its copy lies."""
-    spark.sparkContext.addFile(path)
-    name = os.path.basename(path)
-    return lambda: SparkFiles.get(name)
-
-
 def _encode(model: Callable[[], str], decode: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model())
