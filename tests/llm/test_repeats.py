@@ -6,8 +6,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tiffin.llm.repeats import remove_repeats
+from tiffin.llm.repeats import kept_text, remove_repeats
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, int, int]]:
@@ -59,3 +60,10 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_broken_characters_go(spark):
+    shared = "0123456789" * 20
+    docs = spark.createDataFrame([(1, "aé" + shared), (2, "bé" + shared), (3, "ũ" + shared[:-1])], "doc_id long, text string")
+    rows = remove_repeats(docs).select("doc_id", kept_text(F.col("kept_bytes")).alias("text")).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: "a", 2: "b", 3: ""}

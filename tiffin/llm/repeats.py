@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -256,3 +256,8 @@ def repeats_removed(spark, folder: str) -> DataFrame:
     return remove_repeats(docs).select(
         "doc_id", (F.octet_length("kept_bytes") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed",
         "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def kept_text(kept_bytes: Column) -> Column:
+    """What is left of a text, without characters that a cut has broken."""
+    return F.replace(F.make_valid_utf8(kept_bytes.cast("string")), F.lit("�"), F.lit(""))
