@@ -9,9 +9,11 @@ tokenizing the whole text.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct chunks a worker remembers before it starts afresh.
 REMEMBERED = 400_000
@@ -25,7 +27,7 @@ class ChunkTokens:
         self._clear()
 
     def _clear(self) -> None:
-        self._place: dict[str, int] = {}
+        self._known = pa.array([], pa.string())
         self._ids = np.empty(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
@@ -42,20 +44,22 @@ class ChunkTokens:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts, len(data)).astype(np.int32)
         chunks = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
-        distinct = chunks.dictionary.to_pylist()
-        if len(self._place) > REMEMBERED:
+        if len(self._known) > REMEMBERED:
             self._clear()
-        new = [c for c in distinct if c not in self._place]
-        if new:
-            ids = self._tokenize(new)
-            self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
+        place = pc.index_in(chunks.dictionary, self._known)
+        if place.null_count:
+            new = chunks.dictionary.filter(place.is_null())
+            ids = self._tokenize(new.to_pylist())
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(sizes)))
-            flat = np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum()))
-            self._ids = np.concatenate((self._ids, flat))
-        place = np.fromiter(map(self._place.__getitem__, distinct), np.int64, len(distinct))[chunks.indices.to_numpy()]
-        first, size = self._ends[place], self._ends[place + 1] - self._ends[place]
+            self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))))
+            self._known = pa.concat_arrays([self._known, new])
+            place = pc.index_in(chunks.dictionary, self._known)
+        place = place.to_numpy()[chunks.indices.to_numpy()]
+        first = self._ends[place]
+        size = self._ends[place + 1] - first
         after = np.cumsum(size)
-        index = np.arange(after[-1]) + np.repeat(first - (after - size), size)
+        index = np.repeat((first - after + size).astype(np.int32), size)
+        index += np.arange(after[-1], dtype=np.int32)
         bounds = np.concatenate(([0], after))[np.searchsorted(starts, offsets)]
         return self._ids[index], bounds

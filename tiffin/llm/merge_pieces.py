@@ -27,7 +27,7 @@ from tiffin.llm.frames import local_file
 from tiffin.llm.textbatch import text_slices
 
 SPACE = "▁"
-SLICE = 1 << 20
+SLICE = 4 << 20
 
 
 class MergePieces:

@@ -14,10 +14,10 @@ two, which need no padding.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,13 @@ MAX_TOKENS, MAX_SEGMENTS = 4096, 256
 END_ID = 2
 #: Remainders that wait for a place at one time.
 WAITING = 1024
-SLICE = 1 << 20
+SLICE = 4 << 20
+
+
+# Byte-level vocabularies spell a byte that is no visible Latin-1 character as the next free one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_FREE = (chr(n) for n in range(256, 512))
+_BYTE_SIGNS = [chr(b) if b in _VISIBLE else next(_FREE) for b in range(256)]
 
 
 class WordTokens:
@@ -56,13 +62,15 @@ class WordTokens:
         self.chunks = ChunkTokens(self.tokenized)
 
     def tokenized(self, chunks: list[str]) -> list[list[int]]:
-        """Plain words go straight to the merge model; all others through the whole tokenizer."""
+        """Words of letters alone go straight to the merge model; all others through the whole tokenizer."""
         out: list[list[int]] = [[]] * len(chunks)
         rest = []
-        plain = re.compile(r"[ \n]?[A-Za-z]+").fullmatch
         for i, chunk in enumerate(chunks):
-            if plain(chunk):
-                out[i] = [t.id for t in self.model.tokenize(chunk.strip().lower())]
+            word = chunk.strip(" \n").lower()
+            if word.isascii() and word.isalpha():
+                out[i] = [t.id for t in self.model.tokenize(word)]
+            elif word.isalpha() and "\u03a3" not in chunk and is_normalized("NFC", chunk):
+                out[i] = [t.id for t in self.model.tokenize("".join(map(_BYTE_SIGNS.__getitem__, word.encode())))]
             else:
                 rest.append(i)
         found = self.tokenizer.encode_batch_fast([chunks[i] for i in rest], add_special_tokens=False)
