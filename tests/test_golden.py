@@ -167,3 +167,15 @@ def test_opening_hours_forms(spark):
     assert got["24 hours"].at1 and got["12:00 AM - 12:00 PM"].at1 and not got["12:00 AM - 12:00 PM"].at20
     for unknown in (None, "closed", "25:00-26:00"):
         assert got[unknown].iv is None and got[unknown].at1 is None
+
+
+def test_churn_and_undelivered_names_without_nulls(tables):
+    known = tables.replace(orders=tables.orders.where("order_id != 5"))  # the one order of 2024 without a customer
+    assert collect(customers.churned_customers(known), "customer_id") == [(3,), (9,)]
+    assert collect(customers.churned_customers(tables), "customer_id") == []
+    assert collect(restaurants.undelivered_orders_by_name(tables), "restaurant_name", "order_count") == [("Wok", 2), (None, 1)]
+
+
+def test_top_restaurant_counts_the_last_year_only(tables):
+    assert collect(restaurants.top_restaurant_per_city(tables), "city", "restaurant_name", "revenue") == [
+        ("Pune", "Curry Hub", Decimal("31.25"))]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pyspark.sql.functions as F
+import pytest
 
 from tests.compare import rows_of
 from tiffin.model import load_tables, stored_name
@@ -158,3 +161,21 @@ def test_every_table_scans_whole(spark, data_root):
     feed = read_feed(spark, f"{folder}/order_feed.parquet")
     assert feed.count() == con.sql("SELECT count(*) FROM order_feed").fetchall()[0][0]
     assert [f.dataType.simpleString() for f in feed.schema.fields][3:] == ["string"] * 8
+
+
+def test_csv_import_goes_by_header_and_fills_omitted_columns(spark, scratch):
+    from tiffin.sources.tables import read_text_table, typed_from_text
+
+    folder = tempfile.mkdtemp(dir=scratch)
+    header = "total_amount,order_id,order_time,order_date,restaurant_id"
+    with open(f"{folder}/orders.csv", "w") as file:
+        file.write(f"{header}\n12.50,7,10:30:00,2024-02-01,3\n")
+    row = typed_from_text(read_text_table(spark, "orders", folder), "orders").first()
+    assert (row.order_id, row.restaurant_id, row.customer_id, row.order_time) == (7, 3, None, 37800)
+    assert (str(row.total_amount), row.order_status, row.order_item) == ("12.50", "Pending", None)
+    for bad in (header.replace("order_id", "id"), header.replace("order_date,", "")):
+        folder = tempfile.mkdtemp(dir=scratch)
+        with open(f"{folder}/orders.csv", "w") as file:
+            file.write(f"{bad}\n")
+        with pytest.raises(ValueError, match="does not fit orders"):
+            read_text_table(spark, "orders", folder)

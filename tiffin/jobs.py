@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import load_tables, read_table
 from tiffin.plans import customers, demand, feed_merge, learning, publish, quality, restaurants, riders
-from tiffin.session import fresh_run_dir
+from tiffin.session import job_dir
 from tiffin.sources import feed as feed_ops
 from tiffin.sources.tables import read_current, scan, write_partitioned_by_month, write_version
 from tiffin.streaming import feed_stream
@@ -230,12 +230,12 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_constraints(spark: SparkSession, data_dir: str, on_violation: str = "flag") -> DataFrame:
-    out = fresh_run_dir(spark, "constraints")
+    out = job_dir(spark, "constraints")
     return quality.validate_constraints(_t(spark, data_dir), out, on_violation)
 
 
 def clean_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_run_dir(spark, "orders-clean")
+    root = job_dir(spark, "orders-clean")
     write_version(quality.fill_amounts(_t(spark, data_dir).orders), root)
     return read_current(spark, root)
 
@@ -251,30 +251,30 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_run_dir(spark, "quarantine")
+    out = job_dir(spark, "quarantine")
     feed_ops.quarantine_rows(_feed(spark, data_dir), with_raw_fields=True).write.parquet(out)
     return spark.read.parquet(out).select("source_file", "line_no", "received_at", "raw_order_id", "reason")
 
 
 def load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_run_dir(spark, "feed-load")
+    root = job_dir(spark, "feed-load")
     feed = _feed(spark, data_dir)
-    feed_ops.quarantine_rows(feed, with_raw_fields=True).write.parquet(f"{root}/quarantine")
+    feed_ops.quarantine_rows(feed, with_raw_fields=True).write.mode("overwrite").parquet(f"{root}/quarantine")
     write_version(feed_ops.load_orders_from_feed(feed), f"{root}/orders")
     return read_current(spark, f"{root}/orders")
 
 
 def upsert_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_run_dir(spark, "feed-upsert")
+    root = job_dir(spark, "feed-upsert")
     t = _t(spark, data_dir)
     feed = _feed(spark, data_dir)
-    feed_ops.quarantine_rows(feed, with_raw_fields=True).write.parquet(f"{root}/quarantine")
+    feed_ops.quarantine_rows(feed, with_raw_fields=True).write.mode("overwrite").parquet(f"{root}/quarantine")
     write_version(feed_merge.upsert_orders(t.orders, feed), f"{root}/orders")
     return read_current(spark, f"{root}/orders")
 
 
 def restart_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_run_dir(spark, "feed-batches")
+    root = job_dir(spark, "feed-batches")
     journal = feed_merge.load_feed_in_batches(spark, _t(spark, data_dir).orders, _feed(spark, data_dir), root)
     return journal.current()
 
@@ -285,32 +285,32 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_order_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_run_dir(spark, "restatement")
+    root = job_dir(spark, "restatement")
     t = _t(spark, data_dir)
     return feed_merge.restate_after_merge(t.orders, _feed(spark, data_dir), root)
 
 
 def write_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = fresh_run_dir(spark, "orders-by-month")
+    path = job_dir(spark, "orders-by-month")
     write_partitioned_by_month(_t(spark, data_dir).orders, path)
     return feed_merge.read_orders_by_month(spark, path)
 
 
 def stream_order_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_run_dir(spark, "feed-stream")
+    root = job_dir(spark, "feed-stream")
     journal = feed_stream.stream_merge_orders(spark, _t(spark, data_dir).orders, _feed_path(data_dir), root)
     return journal.current()
 
 
 def stream_hourly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_run_dir(spark, "hourly-stream")
+    root = job_dir(spark, "hourly-stream")
     return feed_stream.stream_hourly_counts(spark, _feed_path(data_dir), root)
 
 
 # Reporting and models
 
 def publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.publish_all(_t(spark, data_dir), fresh_run_dir(spark, "reports"))
+    return publish.publish_all(_t(spark, data_dir), job_dir(spark, "reports"))
 
 
 def customer_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

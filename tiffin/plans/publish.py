@@ -47,6 +47,9 @@ ANALYSES = {
     "rider_efficiency_range": riders.rider_efficiency_range,
     "fastest_and_slowest_riders": riders.fastest_and_slowest_riders,
     "rider_scorecard": riders.rider_scorecard,
+    "rider_delivery_minutes_quantiles": riders.rider_delivery_minutes_quantiles,
+    "approx_distinct_customers_per_city": demand.approx_distinct_customers_per_city,
+    "approx_top_dishes_per_city": demand.approx_top_dishes_per_city,
     "customer_cohort_retention": customers.customer_cohort_retention,
     "restaurant_opening_hours_check": restaurants.restaurant_opening_hours_check,
     "rider_payout_statement": riders.rider_payout_statement,

@@ -57,3 +57,12 @@ def output_root(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below :func:`output_root` for one run of a job."""
     return f"{output_root(spark)}/{label}/run-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, label: str) -> str:
+    """Folder of a job that writes. ``spark.tiffin.run.name`` names a run to continue or repeat.
+
+    Without that setting every call gets a new folder.
+    """
+    name = spark.conf.get("spark.tiffin.run.name", None)
+    return f"{output_root(spark)}/{label}/{name}" if name else fresh_run_dir(spark, label)

@@ -24,6 +24,10 @@ from tiffin.model import ORDER_COLUMNS, ORDERS
 from tiffin.sources.feed import VERSION_COLUMNS, latest_versions
 from tiffin.sources.tables import committed_versions, list_children, path_exists, write_version
 
+# A base that folds in batches 0 to N is version N + 2, so one commit stores the rows and how far they
+# reach; version 1 is the starting table.
+FIRST_BATCH_VERSION = 2
+
 VERSION_SCHEMA = [("received_at", T.TimestampType()), ("source_file", T.StringType()), ("line_no", T.LongType())]
 
 
@@ -52,19 +56,14 @@ class OrderJournal:
         if not self.has_base():
             write_version(orders.select(*ORDER_COLUMNS), f"{self.root}/base")
 
-    def _through(self, path: str) -> int:
-        if path_exists(self.spark, f"{path}/_through_batch"):
-            return int(self.spark.read.text(f"{path}/_through_batch").first()[0])
-        return -1
-
     def _base(self, before_batch: int | None = None) -> tuple[DataFrame, int]:
         """The newest base, or with ``before_batch`` the newest that folds in only earlier batches.
 
         A batch replayed after a compaction that already included it must see
         the table as it was before the batch, so older bases are kept.
         """
-        paths = [f"{self.root}/base/version={v:06d}" for v in committed_versions(self.spark, f"{self.root}/base")]
-        candidates = [(p, self._through(p)) for p in reversed(paths)]
+        versions = committed_versions(self.spark, f"{self.root}/base")
+        candidates = [(f"{self.root}/base/version={v:06d}", v - FIRST_BATCH_VERSION) for v in reversed(versions)]
         if before_batch is not None:
             candidates = [(p, t) for p, t in candidates if t < before_batch]
         path, through = candidates[0]
@@ -112,6 +111,6 @@ class OrderJournal:
         batches = self.committed_batches()
         if not batches:
             return
-        path = write_version(self.current(keep_version=True), f"{self.root}/base")
-        self.spark.createDataFrame([(str(batches[-1]),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/_through_batch")
+        version = batches[-1] + FIRST_BATCH_VERSION
+        if version not in committed_versions(self.spark, f"{self.root}/base"):
+            self.current(keep_version=True).write.mode("overwrite").parquet(f"{self.root}/base/version={version:06d}")
