@@ -8,9 +8,10 @@ estimate is within reach of the threshold are confirmed on their full sets.
 
 Only components are asked for, so a bucket never emits all its pairs. Its
 members are first compared with one hub, each member with the likeliest of its
-hubs. Buckets that still hold more than one component are then compared in blocks
-of bounded size inside tasks, which emit only pairs near the threshold from
-different components; no pair of a bucket goes untested.
+hubs. Buckets that still hold more than one component are then compared in cells
+of bounded size inside tasks. Rows with an estimate near the threshold to another
+component get their full sets, and each cell returns only confirmed links that
+join two components, fewer than it has rows. No pair of a bucket goes untested.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from tiffin.llm.textbatch import constants, mix, text_slices
 PERMUTATIONS, BITS = 256, 2
 BANDS, ROWS = 36, 7
 HUB_ROUNDS = 1
-BLOCK = 512
+#: A cell compares two blocks of about so many rows, or of so many shingles if that is less.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 #: Standard errors by which a true pair's estimate may fall short; beyond them lie 3 in a million.
 SLACK = 4.5
 SLICE = 256 << 10
@@ -101,28 +103,54 @@ def least_estimate(threshold: float) -> float:
     return threshold - SLACK * (equal * (1 - equal) / PERMUTATIONS) ** 0.5 / (1 - chance)
 
 
-def _blocks(least: float) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of one cell with an estimate of at least ``least``, from different components."""
-    words = PERMUTATIONS // 64
+def _alike(bits: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Estimated similarity of row ``i`` to each of ``others``; see ``estimated_similarity``."""
+    words, chance = PERMUTATIONS // 64, 2.0 ** -BITS
+    differ = bits[others] ^ bits[i]
+    planes = differ[:, :words]
+    for plane in range(1, BITS):
+        planes = planes | differ[:, plane * words:(plane + 1) * words]
+    return (1 - np.bitwise_count(planes.view(np.uint64)).sum(1) / PERMUTATIONS - chance) / (1 - chance)
+
 
+def _undecided(least: float) -> Callable[[pa.Table], pa.Table]:
+    """The rows of one cell whose estimate reaches ``least`` with a row of another component."""
     def run(cell: pa.Table) -> pa.Table:
-        cell = cell.combine_chunks()
-        node, part, left = (cell.column(c).to_numpy() for c in ("node", "component", "left"))
-        right = cell.column("right").to_numpy()
+        part, left, right = (cell.column(c).to_numpy() for c in ("component", "left", "right"))
         bits = np.stack(cell.column("bits").to_numpy())
-        others = np.flatnonzero(right)
-        found = []
+        others, found = np.flatnonzero(right), np.zeros(len(part), bool)
+        for i in np.flatnonzero(left):
+            hits = others[(_alike(bits, i, others) >= least) & (part[others] != part[i])]
+            found[hits] = True
+            found[i] |= len(hits) > 0
+        return cell.filter(pa.array(found))
+    return run
+
+
+def _joining_links(least: float, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of one cell confirmed on their full sets, each joining two components that no earlier pair joined."""
+    def run(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        node, part, left, right = (cell.column(c).to_numpy() for c in ("node", "component", "left", "right"))
+        bits, part = np.stack(cell.column("bits").to_numpy()), part.copy()
+        sets = cell.column("shingles").chunk(0)
+        starts, size = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py(), sets.value_lengths().to_numpy()
+        codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+        others, marked, found = np.flatnonzero(right), np.zeros(len(codes), bool), []
         for i in np.flatnonzero(left):
-            differ = bits[others] ^ bits[i]
-            planes = differ[:, :words]
-            for plane in range(1, BITS):
-                planes = planes | differ[:, plane * words:(plane + 1) * words]
-            chance = 2.0 ** -BITS
-            alike = (1 - np.bitwise_count(planes.view(np.uint64)).sum(1) / PERMUTATIONS - chance) / (1 - chance)
-            hits = others[(alike >= least) & (part[others] != part[i]) & (node[others] != node[i])]
-            found += [(node[i], node[j]) for j in hits]
+            hits = others[(_alike(bits, i, others) >= least) & (part[others] != part[i])]
+            if not len(hits):
+                continue
+            own = codes[starts[i]:starts[i] + size[i]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[codes], starts, dtype=np.int64)[hits]
+            marked[own] = False
+            for j in hits[100 * shared >= percent * (size[i] + size[hits] - shared)]:
+                if part[j] != part[i]:
+                    found.append((node[i], node[j]))
+                    part[part == part[j]] = part[i]
         pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs.min(1, initial=np.iinfo(np.int64).max), "b": pairs.max(1, initial=np.iinfo(np.int64).min)})
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
     return run
 
 
@@ -163,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "near-signatures")
     classes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct(F.isnull("id"), "id", "key")).alias("at")) \
         .select("node", "at.id", "at.key")
-    signatures = staged(signed.where("node is not null").select("node", "bits", "bands").dropDuplicates(["node"]),
+    signatures = staged(signed.where("node is not null").select("node", "n_shingles", "bits", "bands").dropDuplicates(["node"]),
                         "near-classes")
     bits = signatures.select("node", "bits")
     buckets = signatures.select("node", F.explode("bands").alias("bucket"))
@@ -197,8 +225,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         best = pairs.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
         components = connected_components(_with(components, confirmed(best)))
 
-    open_rows = staged(_mixed(buckets, components).join(bits, "node"), "near-open")
-    sizes = open_rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("cells"))
+    open_rows = staged(_mixed(buckets, components).join(signatures.select("node", "n_shingles", "bits"), "node"), "near-open")
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = open_rows.groupBy("bucket").agg(F.ceil(blocks).cast("int").alias("cells"))
     cell = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
     placed = (open_rows.join(sizes, "bucket").withColumn("own", cell)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
@@ -206,8 +235,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                       F.greatest("own", "other").alias("j"), "own"))
     placed = placed.select("bucket", "i", "j", "node", "component", "bits", (F.col("own") == F.col("i")).alias("left"),
                            (F.col("own") == F.col("j")).alias("right"))
-    pairs = placed.groupBy("bucket", "i", "j").applyInArrow(_blocks(least), "a bigint, b bigint").distinct()
-    components = connected_components(_with(components, confirmed(pairs)))
+    undecided = placed.groupBy("bucket", "i", "j").applyInArrow(_undecided(least), placed.schema)
+    links = (undecided.join(sets, "node").groupBy("bucket", "i", "j")
+             .applyInArrow(_joining_links(least, percent), "a bigint, b bigint"))
+    components = connected_components(_with(components, links))
 
     named = _named(classes, components)
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
