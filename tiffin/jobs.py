@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import load_tables, read_table
-from tiffin.plans import customers, demand, feed_merge, learning, publish, quality, restaurants, riders
+from tiffin.plans import customers, demand, feed_merge, learning, order_records, publish, quality, restaurants, riders
 from tiffin.session import job_dir
 from tiffin.sources import feed as feed_ops
 from tiffin.sources.tables import read_current, scan, write_partitioned_by_month, write_version
@@ -273,6 +273,23 @@ def upsert_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{root}/orders")
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_dir(spark, "order-history")
+    feed = _feed(spark, data_dir)
+    feed_ops.quarantine_rows(feed, with_raw_fields=True).write.mode("overwrite").parquet(f"{root}/quarantine")
+    write_version(order_records.order_version_history(_t(spark, data_dir).orders, feed), f"{root}/history")
+    return read_current(spark, f"{root}/history")
+
+
+def build_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_dir(spark, "order-facts")
+    feed = _feed(spark, data_dir)
+    feed_ops.quarantine_rows(feed, with_raw_fields=True).write.mode("overwrite").parquet(f"{root}/quarantine")
+    facts = order_records.build_order_facts(_t(spark, data_dir), feed)
+    write_partitioned_by_month(facts, f"{root}/facts")
+    return spark.read.parquet(f"{root}/facts").select(facts.columns)
+
+
 def restart_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "feed-batches")
     journal = feed_merge.load_feed_in_batches(spark, _t(spark, data_dir).orders, _feed(spark, data_dir), root)
