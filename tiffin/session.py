@@ -45,12 +45,18 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for the outputs of jobs that write.
 
     ``spark.tiffin.output.dir`` wins; otherwise a ``tiffin`` folder under the
-    checkpoint folder, and failing that under the SQL warehouse folder.
+    checkpoint folder, and failing that under the SQL warehouse folder. On a
+    cluster a warehouse on the local disk is refused, since each executor would
+    write to its own.
     """
     explicit = spark.conf.get("spark.tiffin.output.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_root(spark)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        if base.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir or spark.tiffin.output.dir to a folder that all executors share")
     return base.rstrip("/") + "/tiffin"
 
 
