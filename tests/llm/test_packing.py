@@ -51,6 +51,13 @@ def test_ids_and_sequences(spark, sf0001):
     assert pack(docs.limit(0), TOKENIZER).collect() == []
 
 
+@needs_file
+def test_many_short_texts_in_one_task(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "CASE WHEN id % 2 = 0 THEN '' END AS text").coalesce(1)
+    rows = pack(docs, TOKENIZER).collect()
+    assert sorted((r.doc_id, r.start, r.length, r.doc_tokens) for r in rows) == [(i, 0, 1, 1) for i in range(2000)]
+
+
 @pytest.mark.parametrize("limits", [Limits(64, 4, 64), Limits(64, 9, 20), Limits(100, 1, 100)])
 def test_all_limits_hold_together(limits):
     rng = random.Random(limits.segments)

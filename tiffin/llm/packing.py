@@ -151,6 +151,8 @@ class Packer:
 
     def fill(self, last: bool) -> None:
         """Pack waiting pieces into full sequences; with ``last`` none stays behind."""
+        if not last and self.needs[:, 0].sum() < self.limits.tokens:
+            return
         while self.needs[:, 0].sum() >= self.limits.tokens:
             self._fill(self.limits.tokens)
         while last and (rest := int(self.needs[:, 0].sum())):
@@ -196,7 +198,8 @@ def _pack(tokenizer: Callable[[], str], limits: Limits, end_id: int
                     row += 1
                     if len(packer.rows) >= WAITING:
                         packer.fill(last=False)
-                        yield placed()
+                        if packer.placed:
+                            yield placed()
         packer.fill(last=True)
         if packer.placed:
             yield placed()
