@@ -9,17 +9,21 @@ import pytest
 from tiffin.llm.line_runs import remove_repeated_lines
 
 
-def brute_force(texts: list[str | None], size: int) -> list[tuple]:
+def brute_force(texts: list[str | None], size: int, words: int = 50) -> list[tuple]:
     lines = [None if t is None else t.split("\n") for t in texts]
     places: dict[tuple, list[tuple[int, int]]] = {}
     for i, own in enumerate(lines):
-        for j in range(len(own or []) - size + 1):
-            places.setdefault(tuple(own[j:j + size]), []).append((i, j))
-    first, later = set(), set()
-    for found in places.values():
+        for n in range(1, size + 1):
+            for j in range(len(own or []) - n + 1):
+                if n == size or len(" ".join(own[j:j + n]).split()) >= words:
+                    places.setdefault(tuple(own[j:j + n]), []).append((i, j))
+    first, later, long = set(), set(), set()
+    for run, found in places.items():
         for n, (i, j) in enumerate(found if len(found) > 1 else []):
-            (later if n else first).update((i, j + k) for k in range(size))
-    gone = later - first
+            (later if n else first).update((i, j + k) for k in range(len(run)))
+            if n and len(" ".join(run).split()) >= words:
+                long.update((i, j + k) for k in range(len(run)))
+    gone = later - first | long
     out = []
     for i, own in enumerate(lines):
         kept = None if own is None else "\n".join(line for j, line in enumerate(own) if (i, j) not in gone)
@@ -41,6 +45,24 @@ def test_equals_brute_force(spark, size):
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in rows} == dict(enumerate(brute_force(texts, size)))
 
 
+@pytest.mark.parametrize("size", [3, 5])
+def test_short_runs_of_many_words(spark, size):
+    rng = random.Random(size)
+    lines = [" ".join(f"w{n}" for _ in range(rng.choice([1, 4, 8, 12]))) for n in range(12)]
+    texts = ["\n".join(rng.choice(lines) if rng.random() < 0.8 else f"only {rng.random()}" for _ in range(9)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = remove_repeated_lines(docs.repartition(3), min_lines=size, min_words=12).collect()
+    assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in rows} == dict(enumerate(brute_force(texts, size, 12)))
+
+
+def test_one_long_line_in_documents_that_differ(spark):
+    spaced, unspaced = " ".join(f"word{n}" for n in range(50)), "".join(chr(0x4E00 + n) for n in range(100))
+    docs = spark.createDataFrame([(1, f"a\n{spaced}\nb"), (2, f"c\n{spaced}"), (3, unspaced), (4, f"d\n{unspaced}\ne"),
+                                  (5, spaced[7:]), (6, f"f\n{spaced[7:]}")], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert texts == {1: f"a\n{spaced}\nb", 2: "c", 3: unspaced, 4: "d\ne", 5: spaced[7:], 6: f"f\n{spaced[7:]}"}
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "a\nb\nc\nd"
     docs = spark.createDataFrame([(2, text), (2, text), (None, text), (1, "b\nc\nd"), (4, text)], "doc_id long, text string")

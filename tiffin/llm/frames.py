@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from tiffin.session import fresh_run_dir
 
+#: Members of a regular expression's character class: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese
+#: characters, whose words have no spaces between them.
+UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3000}-\x{312F}\x{3190}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF01}-\x{FF9F}\x{20000}-\x{3FFFF}"
+
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -7,46 +7,82 @@ matters here, so a rank is a hash of the two ranks it joins, and suffixes whose
 rank is unique drop out at once. The ordering stops at ``min_lines``: suffixes
 of equal rank then share a prefix of at least that length, and neighbouring
 ones chain up to the maximal repeated runs, whose lines are all covered by such
-prefixes. Everything is built of Spark's own functions.
+prefixes. Runs of fewer lines count when they hold ``min_words`` words; they are
+found by the ranks of the rounds before. Everything is built of Spark's own functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import staged
+from tiffin.llm.frames import UNSPACED, staged
 
-#: Shortest run of lines that counts as a repeat.
+#: Shortest run of lines that counts as a repeat whatever it holds.
 MIN_LINES = 3
+#: Words from which a shorter run counts too.
+MIN_WORDS = 50
+
+
+def n_words(line: Column) -> Column:
+    """Words of a line; in scripts without spaces two characters count as one."""
+    # Those characters have three bytes or more, which spares most lines the slower count.
+    unspaced = (F.octet_length(line) > F.length(line) + 1) & line.rlike(f"[{UNSPACED}]")
+    return F.when(unspaced, F.regexp_count(line, F.lit(rf"[^\s{UNSPACED}]+|[{UNSPACED}]{{1,2}}"))).otherwise(
+        F.size(F.array_remove(F.split(line, r"\s+"), "")))
+
 
+def repeated_starts(lines: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Rows of ``lines`` (id, key, line, rank, words) that may start a repeated run.
 
-def repeated_starts(lines: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Rows of ``lines`` (id, key, line, rank) that start a run of ``min_lines`` found elsewhere, with its rank."""
+    Returns the run's ``size`` in lines, its ``rank`` among runs of that size,
+    and ``long``, whether it holds ``min_words`` words. Runs of fewer than
+    ``min_lines`` lines are all long.
+    """
     place = Window.partitionBy("id", "key").orderBy("line")
-    depth = 1
+    depth, found = 1, []
+
+    def runs(of: DataFrame, size: int) -> DataFrame:
+        long = F.col("until") - F.col("since") >= min_words
+        starts = of.select("id", "key", "line", "rank", F.lit(size).alias("size"), long.alias("long"))
+        return starts if size == min_lines else starts.where("long")
+
+    def longer(by: int) -> DataFrame:
+        later = F.max(F.struct("rank", "until")).over(place.rangeBetween(by, by))
+        return (lines.withColumn("later", later).where("later is not null")
+                .select("id", "key", "line", F.xxhash64("rank", "later.rank").alias("rank"), "since", "later.until"))
+
+    # Words are summed over repeated lines only, which are all that a repeated run holds.
     while True:
         ranks = lines.groupBy("rank").count().where("count > 1").select("rank")
-        lines = staged(lines.join(ranks, "rank"), "line-ranks")
+        lines = lines.join(ranks, "rank")
+        if depth == 1:
+            until = F.sum("words").over(place)
+            lines = lines.select("id", "key", "line", "rank", (until - F.col("words")).alias("since"), until.alias("until"))
+        lines = staged(lines, "line-ranks")
+        found.append(runs(lines, depth))
         if depth == min_lines:
-            return lines
+            return reduce(DataFrame.unionByName, found)
         step = min(depth, min_lines - depth)
-        later = F.max("rank").over(place.rangeBetween(step, step))
-        lines = (lines.withColumn("later", later).where("later is not null")
-                 .select("id", "key", "line", F.xxhash64("rank", "later").alias("rank")))
+        found += [runs(longer(by), depth + by) for by in range(1, step)]
+        lines = longer(step)
         depth += step
 
 
-def deleted_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def deleted_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document of (id, key, text) that loses lines: ``gone``, their sorted positions from 0."""
     lines = (docs.where("text is not null").select("id", "key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("id", "key", "line", F.xxhash64("text").alias("rank")))
-    starts = repeated_starts(lines.dropDuplicates(["id", "key", "line"]), min_lines)
+             .select("id", "key", "line", F.xxhash64("text").alias("rank"), n_words(F.col("text")).alias("words")))
+    starts = repeated_starts(lines.dropDuplicates(["id", "key", "line"]), min_lines, min_words)
     place = F.struct(F.isnull("id"), "id", "key", "line")
-    first = starts.groupBy("rank").agg(F.min(place).alias("first"))
-    marked = (starts.join(first, "rank").withColumn("later", ~place.eqNullSafe(F.col("first")))
-              .select("id", "key", "later", F.explode(F.sequence("line", F.col("line") + min_lines - 1)).alias("line")))
-    return (marked.groupBy("id", "key", "line").agg(F.every("later").alias("gone")).where("gone")
+    first = (starts.groupBy("size", "rank").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+             .where("copies > 1").drop("copies"))
+    marked = (starts.join(first, ["size", "rank"]).withColumn("later", ~place.eqNullSafe(F.col("first")))
+              .select("id", "key", "later", "long", F.explode(F.expr("sequence(line, line + size - 1)")).alias("line")))
+    gone = F.every("later") | F.some(F.col("later") & F.col("long"))
+    return (marked.groupBy("id", "key", "line").agg(gone.alias("gone")).where("gone")
             .groupBy("id", "key").agg(F.sort_array(F.collect_list("line")).alias("gone")))
 
 
@@ -63,11 +99,12 @@ def _without(text: Column, gone: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          min_lines: int = MIN_LINES) -> DataFrame:
+                          min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text, plus n_lines and n_removed.
 
     The first copy, by id and position, of every run of ``min_lines`` lines
-    stays whole, also where it overlaps a later copy of another run. A null text
+    stays whole, also where it overlaps a later copy of another run. Of runs with
+    ``min_words`` words, however few lines, every later copy goes. A null text
     stays null with no lines; a text that loses all its lines becomes empty; rows
     equal in id and text count as one document and end alike; an empty table
     gives an empty result. Columns named n_lines or n_removed are replaced.
@@ -75,7 +112,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     text = F.col(f"`{text_column}`")
     key = F.xxhash64(text)
     source = docs.select(F.col(f"`{id_column}`").alias("id"), key.alias("key"), text.alias("text"))
-    gone = deleted_lines(source, min_lines).select(F.col("id").alias("_id"), F.col("key").alias("_key"),
+    gone = deleted_lines(source, min_lines, min_words).select(F.col("id").alias("_id"), F.col("key").alias("_key"),
                                                    F.col("gone").alias("_gone"))
     joined = docs.join(gone, docs[id_column].eqNullSafe(gone["_id"]) & (key == gone["_key"]), "left")
     return joined.withColumns({
