@@ -27,6 +27,16 @@ def test_held_out_accuracy_and_switches(spark, sf001):
     assert languages.identify(mixed.limit(0), model).collect() == []
 
 
+def test_sample_holds_every_language_and_no_copies(spark):
+    """A table sorted by language, with one text copied over and over and a rare language at its end."""
+    rows = [(f"text {i}", "aa") for i in range(3000)] + [("copy", "bb")] * 1000 + [(f"other {i}", "bb") for i in range(50)] + [("rare", "zz")]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    texts, labels = languages.labelled_sample(docs, "text", "lang", 60)
+    assert [labels.count(lang) for lang in ("aa", "bb", "zz")] == [60, 51, 1]
+    assert len(set(texts)) == len(texts)
+    assert max(int(t.split()[1]) for t, lang in zip(texts, labels) if lang == "aa") > 2000
+
+
 @pytest.mark.parametrize("block", [1, 2, 3, 64])
 def test_marginals_equal_enumeration(monkeypatch, block):
     """Forward-backward against the sum over all label sequences."""

@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.textbatch import SubstringHash, mix, text_slices
 
-#: Labelled documents that a model is fitted on at most.
-SAMPLE_ROWS = 400
+#: Labelled documents of each language that a model is fitted on at most.
+SAMPLE_ROWS = 100
 BUCKETS = 1 << 16
 SEQUENCE, SPAN = 64, 16
 ROUNDS = 20
@@ -200,11 +200,17 @@ def _predict(model: Model, words: bool) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def labelled_sample(docs: DataFrame, text_column: str, label_column: str, rows: int) -> tuple[list[str], list[str]]:
-    """Texts and labels of at most ``rows`` labelled documents, spread over the whole table."""
+    """Different texts and their labels, at most ``rows`` of each label, in the order of the texts' hashes.
+
+    So a label's texts come from the whole table, however it is sorted, and
+    neither frequent labels nor repeated texts crowd out others.
+    """
     known = docs.select(F.col(f"`{text_column}`").alias("text"), F.col(f"`{label_column}`").alias("label")).where(
-        "text is not null and label is not null")
-    share = min(1.0, 1.3 * rows / max(1, known.count()))
-    found = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).limit(rows).collect()
+        "text is not null and label is not null").withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    chosen = known.select("label", "hash").distinct().withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    found = known.join(F.broadcast(chosen), ["label", "hash"]).dropDuplicates(["label", "hash"]).collect()
+    found.sort(key=lambda r: (r.label, r.hash))
     return [r.text for r in found], [r.label for r in found]
 
 
