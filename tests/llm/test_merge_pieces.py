@@ -16,7 +16,7 @@ MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 def made_up_texts() -> list[str | None]:
     """Invented texts with runs of blanks, rare scripts, control strings and long lines."""
     rng = random.Random(4)
-    odd = ["", None, " ", "  ", "a", " a", "a ", "\n", "\n\n a", "<s> </s> <unk> <0x41>", "▁x ▁", "tab\tnul\x00", "日本語 テキスト",
+    odd = ["", None, " ", "  ", "a", " a", "a ", "\n", "\n\n a", "<s> </s> <unk> <0x41>", "▁x ▁", "▁  x", "a▁   b ▁▁  ▁ c", "▁▂▃  ▁  ▂▁  ", "tab\tnul\x00", "日本語 テキスト",
            "🙂🙃 é", "....,,,,;;;!!!", "x" * 5000, " " * 300, "https://a.b/c?d=e&f=1234567890", "\r\n\x0b\x85 "]
     letters = "abcdefghijklmnopqrstuvwxyzABCéèßñ0123456789      ..,,'\"-_()\n"
     return odd + ["".join(rng.choice(letters) for _ in range(rng.randint(1, 900))) for _ in range(200)]

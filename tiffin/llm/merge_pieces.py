@@ -48,6 +48,7 @@ class MergePieces:
         self.cut = np.zeros((256, 256), bool)
         self.cut[:128, :128] = True
         self.cut[128:, 32] = self.cut[128:, 10] = True
+        self.cut[SPACE.encode()[-1], 32] = False  # a literal space mark merges with spaces after it
         for piece in pieces:
             text = piece.replace(SPACE, " ").encode()
             for a, b in zip(text, text[1:]):
