@@ -58,3 +58,16 @@ def test_rules_reject_junk_and_keep_prose_in_any_order(spark):
     assert judged(docs.limit(0), "body").collect() == []
     rules = {name: rule(F.col("body")) for name, rule in RULES.items()}
     assert sorted(cascade_order(base_counts(docs, "body"), rules)) == sorted(RULES)
+
+
+def test_length_rulers_and_scripts_reject_no_clean_text(spark):
+    """Invented texts: a long one of 2,000 different words, one with a ruler, and lines of Chinese characters."""
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghijkl") for _ in range(6)) for _ in range(2000)]
+    long = " ".join(rng.choice(words) for _ in range(30_000))
+    han = "\n".join("".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(40)) for _ in range(30))
+    few = " ".join(rng.choice(words[:60]) for _ in range(30_000))
+    docs = spark.createDataFrame([("long", long), ("ruler", long[:3000] + "\n" + "-" * 50 + "\n" + long[3000:6000]), ("han", han),
+                                  ("few", few), ("glued", han.translate({n: "x" + chr(97 + n % 26) for n in range(0x4E00, 0x9001)}))],
+                                 "name string, text string")
+    assert {r.name for r in judged(docs).where("kept").collect()} == {"long", "ruler", "han"}

@@ -16,24 +16,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.frames import UNSPACED
+
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+#: Words over which the share of distinct ones is taken; it falls as a text grows, so whole texts can't be compared.
+SPAN = 1000
 #: Rows on which the rules' cost and selectivity are measured.
 SAMPLE_ROWS = 1000
 
 #: A rule takes the text and returns the condition that rejects it; the base counts are columns beside it.
 Rule = Callable[[Column], Column]
 
-RULES: dict[str, Rule] = {
-    "word_length": lambda text: F.expr("word_chars < 2 * n_words or word_chars > 20 * n_words"),
-    "symbols": lambda text: F.expr("10 * n_symbols > n_words"),
-    "repeated_lines": lambda text: (F.col("n_dup_lines") > 2) & (10 * F.col("n_dup_lines") > 3 * F.size(F.split(text, "\n"))),
-    "few_letters": lambda text: 10 * F.length(F.regexp_replace(text, r"[^\p{L}]", "")) < 6 * F.col("word_chars"),
-    "one_character": lambda text: text.rlike(r"(\S)\1{49}"),
-    "few_distinct_words": lambda text: 10 * F.size(F.array_distinct(F.split(F.lower(text), "[ \t\n]+"))) < F.col("n_words"),
-}
-
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
@@ -69,6 +64,31 @@ def _in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, 0).otherwise(_let(words, of))
 
 
+def _unspaced(text: Column) -> Column:
+    """Whether most characters belong to scripts that put no spaces between words."""
+    return 2 * F.length(F.regexp_replace(text, f"[^{UNSPACED}]+", "")) > F.col("word_chars")
+
+
+def _few_distinct(text: Column) -> Column:
+    """Whether under a tenth of the words are distinct, summed over spans of ``SPAN`` words."""
+    def distinct(words: Column) -> Column:
+        spans = F.sequence(F.lit(0), F.floor((F.size(words) - 1) / SPAN).cast("int"))
+        return F.aggregate(spans, F.lit(0), lambda n, k: n + F.size(F.array_distinct(F.slice(words, k * SPAN + 1, SPAN))))
+    return 10 * _let(F.split(F.lower(text), "[ \t\n]+"), distinct) < F.col("n_words")
+
+
+RULES: dict[str, Rule] = {
+    "word_length": lambda text: F.expr("word_chars < 2 * n_words or word_chars > 20 * n_words") & ~_unspaced(text),
+    "symbols": lambda text: F.expr("10 * n_symbols > n_words"),
+    "repeated_lines": lambda text: (F.col("n_dup_lines") > 2) & (10 * F.col("n_dup_lines") > 3 * F.size(F.split(text, "\n"))),
+    "few_letters": lambda text: 10 * F.length(F.regexp_replace(text, r"[^\p{L}]", "")) < 6 * F.col("word_chars"),
+    # Runs of 50 equal characters or more that make up over a tenth of the text; a ruler in a long text is none.
+    "one_character": lambda text: text.rlike(r"(\S)\1{49}") & (
+        10 * (F.length(text) - F.length(F.regexp_replace(text, r"(\S)\1{49,}+", ""))) > F.col("word_chars")),
+    "few_distinct_words": _few_distinct,
+}
+
+
 def base_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed; a null text has no words."""
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
