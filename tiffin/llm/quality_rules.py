@@ -77,11 +77,21 @@ def _few_distinct(text: Column) -> Column:
     return 10 * _let(F.split(F.lower(text), "[ \t\n]+"), distinct) < F.col("n_words")
 
 
+def _repeated_lines(text: Column) -> Column:
+    """Whether over three tenths of the lines repeat earlier ones; lines without a letter, such as closing braces, don't count."""
+    def repeated(lines: Column) -> Column:
+        return F.size(lines) - F.size(F.array_distinct(lines))
+    limit = 3 * F.size(F.split(text, "\n"))
+    lettered = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\p{L}"))
+    return (F.col("n_dup_lines") > 1) & (10 * F.col("n_dup_lines") > limit) & (10 * _let(lettered, repeated) > limit)
+
+
 RULES: dict[str, Rule] = {
     "word_length": lambda text: F.expr("word_chars < 2 * n_words or word_chars > 20 * n_words") & ~_unspaced(text),
-    "symbols": lambda text: F.expr("10 * n_symbols > n_words"),
-    "repeated_lines": lambda text: (F.col("n_dup_lines") > 2) & (10 * F.col("n_dup_lines") > 3 * F.size(F.split(text, "\n"))),
-    "few_letters": lambda text: 10 * F.length(F.regexp_replace(text, r"[^\p{L}]", "")) < 6 * F.col("word_chars"),
+    "symbols": lambda text: F.expr("10 * n_symbols > 3 * n_words"),
+    "repeated_lines": _repeated_lines,
+    # Vowel signs are marks. Source code has about half its characters in letters.
+    "few_letters": lambda text: 10 * F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < 4 * F.col("word_chars"),
     # Runs of 50 equal characters or more that make up over a tenth of the text; a ruler in a long text is none.
     "one_character": lambda text: text.rlike(r"(\S)\1{49}") & (
         10 * (F.length(text) - F.length(F.regexp_replace(text, r"(\S)\1{49,}+", ""))) > F.col("word_chars")),
@@ -93,16 +103,17 @@ def base_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed; a null text has no words."""
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, BLANKS, "") != "")
-    words = words_of(text)
-    counts = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
-                                            _in_repeated_windows(w).cast("long").alias("n_repeat_words")))
-    return (docs.withColumn("_counts", counts)
-            .withColumns({
-                "n_words": F.col("_counts.n_words"),
-                "word_chars": F.length(F.translate(text, BLANKS, "")).cast("long"),
-                "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-                "n_dup_lines": _let(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls))).cast("long"),
-                "n_repeat_words": F.col("_counts.n_repeat_words")}).drop("_counts")
+    counts = {
+        "n_words": lambda words: F.size(words),
+        "word_chars": lambda words: F.length(F.translate(text, BLANKS, "")),
+        "n_symbols": lambda words: F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+        "n_dup_lines": lambda words: _let(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls))),
+        "n_repeat_words": _in_repeated_windows,
+    }
+    counted = _let(words_of(text), lambda words: F.struct(*(count(words).cast("long").alias(c) for c, count in counts.items())))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (*counts, "base_failed")]
+    # A generated row, unlike a projection, is never computed again by a filter on its columns.
+    return (docs.select(*others, F.inline(F.array(counted)))
             .withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
 
 
@@ -110,11 +121,16 @@ def cascade_order(measured: DataFrame, conditions: dict[str, Column], sample_row
     """Rule names by rejections per second on a bounded sample, most first."""
     sample = measured.limit(sample_rows).persist()
     total = max(1, sample.count())
+
+    def measure(condition: Column) -> tuple[int, float]:
+        start = time.perf_counter()
+        return sample.agg(F.count_if(condition)).first()[0], time.perf_counter() - start
+
+    idle = min(measure(F.col("n_words") < -k)[1] for k in (1, 2, 3))  # a job's fixed time
     gain = {}
     for name, condition in conditions.items():
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(condition)).first()[0]
-        gain[name] = (rejected + 0.5) / total / (time.perf_counter() - start)
+        rejected, seconds = measure(condition)
+        gain[name] = (rejected + 0.5) / total / max(seconds - idle, idle / 10)
     sample.unpersist()
     return sorted(conditions, key=lambda name: (-gain[name], name))
 
