@@ -58,6 +58,21 @@ def test_many_short_texts_in_one_task(spark):
     assert sorted((r.doc_id, r.start, r.length, r.doc_tokens) for r in rows) == [(i, 0, 1, 1) for i in range(2000)]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 9, 20])
+def test_sequences_of_short_texts_need_no_padding(size):
+    packer = Packer(Limits(), 0)
+    for row in range(3000):
+        packer.add(row, size, 0)
+        packer.fill(last=False)
+    packer.fill(last=True)
+    lengths = defaultdict(int)
+    for _, _, length, sequence, offset in packer.placed:
+        assert offset == lengths[sequence]
+        lengths[sequence] += length
+    assert sum(lengths.values()) == 3000 * size
+    assert all(n == 4096 or n & (n - 1) == 0 for n in lengths.values())
+
+
 @pytest.mark.parametrize("limits", [Limits(64, 4, 64), Limits(64, 9, 20), Limits(100, 1, 100)])
 def test_all_limits_hold_together(limits):
     rng = random.Random(limits.segments)

@@ -130,13 +130,14 @@ class Packer:
             self.needs[i] = 0
 
     def _fill(self, tokens: int) -> None:
-        """One sequence of up to ``tokens`` tokens from the waiting pieces."""
+        """One sequence of up to ``tokens`` tokens from the waiting pieces.
+
+        Where another limit closes it early, it is cut back to a power of two, which needs no padding.
+        """
         left = np.array([tokens, self.limits.segments, self.limits.loss])
-        offset = 0
-        while left[0] and left[1]:
-            waiting = self.needs[:, 0] > 0
-            if not waiting.any():
-                break
+        chosen: list[tuple[int, int]] = []
+        waiting = self.needs[:, 0] > 0
+        while left[0] and left[1] and waiting.any():
             value = self.needs * self.scale @ (left * self.scale)
             fits = waiting & (self.needs <= left).all(1)
             i = int(np.argmax(np.where(fits if fits.any() else waiting, value, -1)))
@@ -144,9 +145,16 @@ class Packer:
             length = int(min(self.needs[i, 0], left[0], bare + left[2]))
             if not length:
                 break
-            self._take(i, length, offset)
+            chosen.append((i, length))
+            waiting[i] = False
             left -= [length, 1, max(0, length - bare)]
-            offset += length
+        filled = tokens - int(left[0])
+        size = tokens if filled == tokens else 1 << (filled.bit_length() - 1)
+        offset = 0
+        for i, length in chosen:
+            if offset < size:
+                self._take(i, min(length, size - offset), offset)
+                offset += length
         self.sequence += 1
 
     def fill(self, last: bool) -> None:
