@@ -41,7 +41,7 @@ def test_equals_brute_force(spark, size):
         texts.append("\n".join(own))
     texts += texts[5:9]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_lines string")
-    rows = remove_repeated_lines(docs.repartition(3), min_lines=size).collect()
+    rows = remove_repeated_lines(docs.repartition(3), min_lines=size, least_words=0).collect()
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in rows} == dict(enumerate(brute_force(texts, size)))
 
 
@@ -63,9 +63,16 @@ def test_one_long_line_in_documents_that_differ(spark):
     assert texts == {1: f"a\n{spaced}\nb", 2: "c", 3: unspaced, 4: "d\ne", 5: spaced[7:], 6: f"f\n{spaced[7:]}"}
 
 
+def test_short_ends_of_different_programs_stay(spark):
+    ending = "    }\n  }\n}\n"
+    docs = spark.createDataFrame([(1, "int one() {\n" + ending, "x"), (2, "\n\n\n\nint two() {\n" + ending, "y")],
+                                 "doc_id long, text string, _id string")
+    assert [tuple(r)[:3] for r in remove_repeated_lines(docs).orderBy("doc_id").collect()] == [tuple(r) for r in docs.collect()]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "a\nb\nc\nd"
     docs = spark.createDataFrame([(2, text), (2, text), (None, text), (1, "b\nc\nd"), (4, text)], "doc_id long, text string")
-    rows = sorted((r.doc_id or 0, r.text) for r in remove_repeated_lines(docs).collect())
+    rows = sorted((r.doc_id or 0, r.text) for r in remove_repeated_lines(docs, least_words=0).collect())
     assert rows == [(0, ""), (1, "b\nc\nd"), (2, "a\nb\nc"), (2, "a\nb\nc"), (4, "")]
     assert remove_repeated_lines(docs.limit(0)).collect() == []
