@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.llm.repeats import kept_text, remove_repeats
+from tiffin.llm.repeats import remove_repeats
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, int, int]]:
@@ -62,8 +62,9 @@ def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_broken_characters_go(spark):
+def test_cut_characters_go_and_others_stay(spark):
     shared = "0123456789" * 20
-    docs = spark.createDataFrame([(1, "aé" + shared), (2, "bé" + shared), (3, "ũ" + shared[:-1])], "doc_id long, text string")
-    rows = remove_repeats(docs).select("doc_id", kept_text(F.col("kept_bytes")).alias("text")).collect()
-    assert {r.doc_id: r.text for r in rows} == {1: "a", 2: "b", 3: ""}
+    docs = spark.createDataFrame([(1, "aé" + shared), (2, "bé" + shared + "é\ufffd"), (3, "ũ" + shared[:-1]), (4, "caf\ufffd is open")],
+                                 "doc_id long, text string")
+    rows = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept_bytes").cast("string").alias("text")).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: "a", 2: "bé\ufffd", 3: "", 4: "caf\ufffd is open"}

@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,7 +200,15 @@ def merged(first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarra
     return start[new], end[np.concatenate((np.flatnonzero(new)[1:] - 1, [len(end) - 1]))]
 
 
-def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _whole_characters(data: bytes, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges widened to the borders of UTF-8 characters."""
+    inside = np.append((np.frombuffer(data, np.uint8) & 0xC0) == 0x80, False)
+    for _ in range(3):
+        start, end = start - (inside[start] & (start > 0)), end + inside[end]
+    return start, end
+
+
+def _cut(length: int, whole_characters: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans = batch.column("_text"), batch.column("_spans")
@@ -214,9 +222,11 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     continue
                 found = spans[i].values
                 start, end = merged(found.field(0).to_numpy(), found.field(1).to_numpy(), length)
+                if whole_characters:
+                    start, end = _whole_characters(data, start, end)
                 whole = memoryview(data)
                 kept.append(b"".join(whole[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(whole)])))
-                removed.append(int((end - start).sum()))
+                removed.append(len(data) - len(kept[-1]))
                 cuts.append(len(start))
             rest = batch.select([n for n in batch.schema.names if n not in ("_text", "_spans")])
             yield pa.RecordBatch.from_arrays(
@@ -226,7 +236,7 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 200,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts anywhere else.
 
     Returns per row of ``docs`` the id, the columns named in ``keep``,
@@ -235,7 +245,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     too. A null text counts as empty; texts shorter than ``length`` stay whole;
     repeated rows, also those of one id, are copies of each other; an empty
     table gives an empty result. What is left can begin or end inside a UTF-8
-    character.
+    character, unless ``whole_characters`` removes the rest of a cut one too.
     """
     names = list(dict.fromkeys([id_column, *keep]))
     keyed = docs.select(*(F.col(f"`{n}`") for n in names), F.col(f"`{text_column}`").alias("_text"),
@@ -247,7 +257,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     out = T.StructType([keyed.schema[n] for n in names] + [
         T.StructField("kept_bytes", T.BinaryType()), T.StructField("n_removed", T.LongType()),
         T.StructField("n_spans", T.LongType())])
-    return joined.select(*(keyed[n] for n in names), "_text", "_spans").mapInArrow(_cut(length), out)
+    return joined.select(*(keyed[n] for n in names), "_text", "_spans").mapInArrow(_cut(length, whole_characters), out)
 
 
 def repeats_removed(spark, folder: str) -> DataFrame:
@@ -256,8 +266,3 @@ def repeats_removed(spark, folder: str) -> DataFrame:
     return remove_repeats(docs).select(
         "doc_id", (F.octet_length("kept_bytes") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed",
         "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
-
-
-def kept_text(kept_bytes: Column) -> Column:
-    """What is left of a text, without characters that a cut has broken."""
-    return F.replace(F.make_valid_utf8(kept_bytes.cast("string")), F.lit("�"), F.lit(""))
