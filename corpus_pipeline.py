@@ -23,7 +23,7 @@ from tiffin.llm.line_runs import remove_repeated_lines
 from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.packing import pack
 from tiffin.llm.quality_rules import judged
-from tiffin.llm.repeats import kept_text, remove_repeats
+from tiffin.llm.repeats import remove_repeats
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,15 +38,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row of each id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return join_null_safe(docs, kept, ["doc_id"]).dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the first document, by id, of each group of near duplicates. Different texts under one id are two documents."""
+    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"), "text")
+    kept = near_duplicates(rows, "row").where("kept").select("row").distinct()
+    return join_null_safe(rows, kept, ["row"]).dropDuplicates(["row"]).select("doc.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 200 bytes or more that occur elsewhere, and documents made of nothing else."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeats(docs, keep=others).withColumn("text", kept_text(F.col("kept_bytes"))).where("n_removed = 0 or text != ''")
+    cut = (remove_repeats(docs, keep=others, whole_characters=True).withColumn("text", F.col("kept_bytes").cast("string"))
+           .where("n_removed = 0 or text != ''"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
