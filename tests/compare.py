@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("restaurants", "customers", "riders", "food_orders", "deliveries", "order_feed")
+TABLES = ("restaurants", "customers", "riders", "food_orders", "deliveries", "order_feed", "rider_shifts", "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

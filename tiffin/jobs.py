@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import load_tables, read_table
-from tiffin.plans import customers, demand, feed_merge, learning, order_records, publish, quality, restaurants, riders
+from tiffin.plans import customers, demand, feed_merge, learning, order_records, publish, quality, restaurants, riders, staffing
 from tiffin.session import job_dir
 from tiffin.sources import feed as feed_ops
 from tiffin.sources.tables import read_current, scan, write_partitioned_by_month, write_version
@@ -191,6 +191,16 @@ def rider_delivery_minutes_quantiles(spark: SparkSession, data_dir: str) -> Data
     return riders.rider_delivery_minutes_quantiles(_t(spark, data_dir))
 
 
+# Staffing
+
+def rider_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing.rider_utilisation(_t(spark, data_dir), read_table(spark, data_dir, "rider_shifts"))
+
+
+def peak_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing.peak_open_orders(_t(spark, data_dir))
+
+
 # Data quality
 
 def scan_table(spark: SparkSession, data_dir: str, table: str = "orders") -> DataFrame:

@@ -70,6 +70,25 @@ ORDER_FEED = T.StructType([
     T.StructField("total_amount", T.StringType(), True),
 ])
 
+# One row per work shift of a rider; an end earlier than the start falls on the next day.
+RIDER_SHIFTS = T.StructType([
+    T.StructField("shift_id", T.LongType(), False),
+    T.StructField("rider_id", T.LongType(), True),
+    T.StructField("shift_date", T.DateType(), False),
+    T.StructField("start_time", T.IntegerType(), False),
+    T.StructField("end_time", T.IntegerType(), True),
+])
+
+# What users did in the app: one row per event, with times that carry no zone.
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType(), False),
+    T.StructField("ts", T.TimestampNTZType(), True),
+    T.StructField("user_id", T.LongType(), True),
+    T.StructField("event_type", T.StringType(), True),
+    T.StructField("value", T.DoubleType(), True),
+    T.StructField("props", T.StringType(), True),
+])
+
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 
 # Logical table name -> schema. "orders" is stored as "food_orders".
@@ -81,13 +100,19 @@ SCHEMAS = {
     "deliveries": DELIVERIES,
 }
 
+# Tables beside the five that the marketplace's schema declares.
+OTHER_SCHEMAS = {
+    "order_feed": ORDER_FEED,
+    "rider_shifts": RIDER_SHIFTS,
+    "events": EVENTS,
+}
+
 STORED_NAMES = {
     "restaurants": "restaurants",
     "customers": "customers",
     "riders": "riders",
     "orders": "food_orders",
     "deliveries": "deliveries",
-    "order_feed": "order_feed",
 }
 
 # Declared text lengths (characters) of the schema's VARCHAR columns.
@@ -172,7 +197,7 @@ def stored_name(name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<data_dir>/<stored name>.parquet`` with its declared schema."""
-    schema = ORDER_FEED if name == "order_feed" else SCHEMAS[name]
+    schema = SCHEMAS.get(name) or OTHER_SCHEMAS[name]
     return spark.read.schema(nullable(schema)).parquet(f"{data_dir.rstrip('/')}/{stored_name(name)}.parquet")
 
 
