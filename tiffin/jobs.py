@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import load_tables, read_table
-from tiffin.plans import customers, demand, feed_merge, learning, order_records, publish, quality, restaurants, riders, staffing
+from tiffin.plans import (customers, demand, feed_merge, forecast, learning, order_records, publish, quality, recommendations,
+                          restaurants, riders, staffing)
 from tiffin.session import job_dir
 from tiffin.sources import feed as feed_ops
 from tiffin.sources.tables import read_current, scan, write_partitioned_by_month, write_version
@@ -352,6 +353,19 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.churn_prediction(_t(spark, data_dir))
 
 
+def city_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.city_demand_forecast(_t(spark, data_dir))
+
+
+def restaurant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the suggestions, and a report on held-out orders in the folder ``hits`` beside them."""
+    root = job_dir(spark, "recommendations")
+    t = _t(spark, data_dir)
+    recommendations.recommendation_hits(t).write.mode("overwrite").parquet(f"{root}/hits")
+    recommendations.restaurant_recommendations(t).write.mode("overwrite").parquet(f"{root}/suggestions")
+    return spark.read.parquet(f"{root}/suggestions")
+
+
 # Further analyses
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
