@@ -80,7 +80,7 @@ def test_files_hold_the_library_ids_in_order(spark, sf0001, monkeypatch):
     texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     rows = [(i * 7 - 90, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rng.sample(rows, len(rows))], "doc_id long, text string, ids int").repartition(5)
-    index = token_files.write_tokens(token_files.tokenized(docs, TOKENIZER, 0))
+    index = token_files.write_tokens(token_files.tokenized(docs, TOKENIZER, 0), "<u2")
     assert index.count() > 5
     got = {r.id: (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_tokens(index).collect()}
     start = 0
@@ -95,7 +95,7 @@ def test_files_hold_the_library_ids_in_order(spark, sf0001, monkeypatch):
 def test_missing_and_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "one"), (3, "two"), (3, "two"), (None, None)], "doc_id long, text string")
     tokens = token_files.tokenized(docs, TOKENIZER, 0)
-    rows = sorted(token_files.read_tokens(token_files.write_tokens(tokens)).collect(), key=lambda r: r.start)
+    rows = sorted(token_files.read_tokens(token_files.write_tokens(tokens, "<u2")).collect(), key=lambda r: r.start)
     assert [r.id for r in rows] == [None, None, 3, 3]
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
-    assert token_files.read_tokens(token_files.write_tokens(tokens.limit(0))).collect() == []
+    assert token_files.read_tokens(token_files.write_tokens(tokens.limit(0), "<u2")).collect() == []

@@ -46,49 +46,58 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _encode(tokenizer: Callable[[], str], end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def id_type(tokenizer_path: str) -> str:
+    """The narrowest little-endian type that holds all ids of a vocabulary."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def _encode(tokenizer: Callable[[], str], end_id: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = byte_pieces(tokenizer())
         for batch in batches:
             for rows, offsets, data in text_slices(batch, "text", SLICE):
                 ids, bounds = pieces.of_slice(data, offsets)
-                own = [np.append(ids[a:b], end_id).astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                own = [np.append(ids[a:b], end_id).astype(kind).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(own, pa.binary())], ["id", "ids"])
     return run
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, ids) of every text, closed with ``end_id``; a null text has that id alone."""
+    """(id, ids) of every text, closed with ``end_id``; a null text has that id alone. See :func:`id_type` for ``ids``."""
     source = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    return source.mapInArrow(_encode(local_file(docs.sparkSession, tokenizer_path), end_id), "id bigint, ids binary")
+    return source.mapInArrow(_encode(local_file(docs.sparkSession, tokenizer_path), end_id, id_type(tokenizer_path)), "id bigint, ids binary")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
-        found[:len(total)] += total
-        total = found
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+def _count(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(total))
+            found[:len(total)] += total
+            total = found
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+    return run
 
 
-def corpus_codes(tokens: DataFrame, limit: int | None = None) -> np.ndarray:
+def corpus_codes(tokens: DataFrame, kind: str, limit: int | None = None) -> np.ndarray:
     """Code lengths from the counts of all ids. The driver gets one number for each id of the vocabulary."""
-    counts = tokens.select("ids").mapInArrow(_count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = tokens.select("ids").mapInArrow(_count(kind), "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     every = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1, np.int64)
     every[counts["token"]] = counts["n"]
     return code_lengths(every, limit or min(LONGEST, max(16, len(counts).bit_length())))
 
 
-def _block(codes: Codes, docs: list[tuple[int | None, bytes]]) -> tuple[bytes, int]:
+def _block(codes: Codes, docs: list[tuple[int | None, np.ndarray]]) -> tuple[bytes, int]:
     """One block and its number of ids."""
-    ids = np.frombuffer(b"".join(own for _, own in docs), "<u4")
+    ids = np.concatenate([own for _, own in docs])
     code, checkpoints = codes.encode(ids)
     head = np.array([len(docs), len(ids), len(checkpoints), len(code)], "<u8")
     known = np.array([doc is not None for doc, _ in docs], np.uint8)
     names = np.array([doc or 0 for doc, _ in docs], "<i8")
-    sizes = np.array([len(own) // 4 for _, own in docs], "<u8")
+    sizes = np.array([len(own) for _, own in docs], "<u8")
     return b"".join(a.tobytes() for a in (head, known, names, sizes, checkpoints.astype("<u8"))) + code, len(ids)
 
 
@@ -107,14 +116,14 @@ def read_block(codes: Codes, block: bytes) -> Iterator[tuple[int | None, np.ndar
         yield doc if has_id else None, ids[end - size:end]
 
 
-def _write(folder: str, lengths: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _write(folder: str, lengths: bytes, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes(np.frombuffer(lengths, np.uint8))
         part = TaskContext.get().partitionId()
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.tokens"
         store, place = _located(path)
         file, index, before = None, [], 0
-        waiting: list[tuple[int | None, bytes]] = []
+        waiting: list[tuple[int | None, np.ndarray]] = []
         size = 0
 
         def close_block() -> None:
@@ -132,8 +141,8 @@ def _write(folder: str, lengths: bytes) -> Callable[[Iterator[pa.RecordBatch]],
 
         for batch in batches:
             for doc, ids in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
-                waiting.append((doc, ids))
-                size += len(ids) // 4
+                waiting.append((doc, np.frombuffer(ids, kind)))
+                size += len(waiting[-1][1])
                 if size >= BLOCK:
                     close_block()
         if waiting:
@@ -146,18 +155,19 @@ def _write(folder: str, lengths: bytes) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def write_tokens(tokens: DataFrame, folder: str | None = None, limit: int | None = None) -> DataFrame:
+def write_tokens(tokens: DataFrame, kind: str, folder: str | None = None, limit: int | None = None) -> DataFrame:
     """Write (id, ids) in ascending order of id and return the stored index, a row per block.
 
+    ``kind`` is the type of the numbers in ``ids``, such as ``<u4``.
     The index has file, position and size of the block, its number of ids, and
     ``start``, the number of ids of all documents before it. Documents without
     an id come first; of rows that share one the order is open. An empty table
     writes no file. ``folder`` must be reachable by every executor.
     """
     folder = folder or fresh_run_dir(tokens.sparkSession, "token-files")
-    lengths = corpus_codes(tokens, limit).tobytes()
+    lengths = corpus_codes(tokens, kind, limit).tobytes()
     ordered = tokens.repartitionByRange("id").sortWithinPartitions("id")
-    blocks = staged(ordered.mapInArrow(_write(folder, lengths), INDEX), "token-index")
+    blocks = staged(ordered.mapInArrow(_write(folder, lengths, kind), INDEX), "token-index")
     # One row per file: the running total is over a bounded number of rows.
     totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("all"))
     earlier = F.coalesce(F.sum("all").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -196,4 +206,4 @@ def stored_tokens(spark, folder: str, tokenizer_path: str | None = None, end_id:
     """Tokenize all documents, write them as token files, and report what the files hold."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = staged(tokenized(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_path, end_id), "token-ids")
-    return read_tokens(write_tokens(tokens)).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_tokens(write_tokens(tokens, id_type(tokenizer_path))).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
