@@ -39,6 +39,8 @@ def norm(v):
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
         return ("date", v.isoformat())
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     return v
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import load_tables, read_table
 from tiffin.plans import (customers, demand, feed_merge, forecast, learning, order_records, publish, quality, recommendations,
-                          restaurants, riders, staffing)
+                          restaurants, riders, sessions, slowdowns, staffing)
 from tiffin.session import job_dir
 from tiffin.sources import feed as feed_ops
 from tiffin.sources.tables import read_current, scan, write_partitioned_by_month, write_version
@@ -368,6 +368,30 @@ def restaurant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Further analyses
 
+def customer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_survival(_t(spark, data_dir))
+
+
+def likely_same_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.likely_same_customers(_t(spark, data_dir))
+
+
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.event_sessions(read_table(spark, data_dir, "events"))
+
+
+def delivery_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slowdowns.delivery_slowdowns(_t(spark, data_dir))
+
+
+def deliveries_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the version history first, since each delivery is compared with it twice."""
+    t = _t(spark, data_dir)
+    root = job_dir(spark, "deliveries-as-recorded")
+    write_version(order_records.order_version_history(t.orders, _feed(spark, data_dir)), f"{root}/history")
+    return order_records.deliveries_as_recorded(t.deliveries, read_current(spark, f"{root}/history"))
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohort_retention(_t(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.numeric import rounded_mean, rounded_ratio
@@ -168,3 +168,68 @@ def customer_cohort_retention(t: Tables) -> DataFrame:
     return offsets.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "active_customers", "cohort_size",
         rounded_ratio("active_customers", "cohort_size", factor=100).alias("retention_pct"))
+
+
+def customer_survival(t: Tables) -> DataFrame:
+    """Share of customers still ordering so many months after their first order (Kaplan-Meier).
+
+    Customers without an order in the last year of the data have lapsed, in the
+    month of their last order. The others are censored a year before the end,
+    since nobody knows yet when they will stop.
+    """
+    orders = t.orders.where("customer_id is not null")
+    cutoff = F.add_months(t.orders.select(F.max("order_date")).scalar(), -12)
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    lives = (orders.groupBy("customer_id").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+             .withColumn("cutoff", cutoff).where("first <= cutoff"))
+    lapsed = F.col("last") <= F.col("cutoff")
+    ended = lives.groupBy((month(F.least("last", "cutoff")) - month("first")).alias("month")).agg(
+        F.count_if(lapsed).alias("lapsed"), F.count_if(~lapsed).alias("censored"))
+    # From here on one row a month.
+    months = ended.agg(F.max("month").alias("most")).where("most is not null").select(F.explode(F.expr("sequence(0, most)")).alias("month"))
+    table = months.join(ended, "month", "left").fillna(0, ["lapsed", "censored"])
+    still = F.sum(F.col("lapsed") + F.col("censored")).over(Window.orderBy(F.desc("month")))
+    kept = F.product(1 - F.col("lapsed") / F.col("at_risk")).over(Window.orderBy("month"))
+    return table.withColumn("at_risk", still).select("month", "at_risk", "lapsed", "censored", kept.alias("survival"))
+
+
+def name_pieces(name: Column) -> Column:
+    """The different runs of three characters in a name; a shorter name is its own only piece."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name) - 2, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(name, i, F.lit(3))))
+
+
+def likely_same_customers(t: Tables, percent: int = 80) -> DataFrame:
+    """Pairs of customer names whose pieces overlap by ``percent`` or more: probably one customer.
+
+    Names are compared without regard to case and extra spaces. Two sets that
+    overlap so much share one of their rarest pieces, so only those few pieces
+    of a name are looked up, together with the sizes that a partner can have.
+    Common pieces are never looked up and make no hot key.
+    """
+    names = t.customers.groupBy("customer_name").agg(F.count("*").alias("accounts")).withColumn(
+        "form", F.regexp_replace(F.btrim(F.lower("customer_name"), F.lit(" ")), " +", " "))
+    forms = names.select("form").distinct().withColumn("pieces", name_pieces(F.col("form")))
+    size = F.size("pieces")
+    listed = forms.select("form", F.explode("pieces").alias("piece"))
+    frequency = listed.groupBy("piece").agg(F.count("*").alias("n"))
+    rarest = (listed.join(frequency, "piece").groupBy("form").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("ranked"))
+              .withColumn("looked_up", F.expr(f"size(ranked) - ceil({percent} * size(ranked) / 100) + 1"))
+              .select("form", F.explode(F.expr("slice(ranked, 1, cast(looked_up as int)).piece")).alias("piece")))
+    keyed = forms.join(rarest, "form").withColumn("size", size)
+    small = keyed.select("piece", "size", F.col("form").alias("a"), F.col("pieces").alias("a_pieces"))
+    large = keyed.select("piece", F.explode(F.expr(f"sequence(cast(ceil({percent} * size / 100) as int), size)")).alias("size"),
+                         F.col("form").alias("b"), F.col("pieces").alias("b_pieces"))
+    pairs = small.join(large, ["piece", "size"]).where((F.size("a_pieces") < F.size("b_pieces")) | (F.col("a") < F.col("b")))
+    shared = F.size(F.array_intersect("a_pieces", "b_pieces"))
+    alike = (pairs.dropDuplicates(["a", "b"]).withColumn("shared", shared)
+             .withColumn("either", F.size("a_pieces") + F.size("b_pieces") - F.col("shared"))
+             .where(100 * F.col("shared") >= percent * F.col("either")).select("a", "b", (F.col("shared") / F.col("either")).alias("similarity")))
+    equal = names.select("form").groupBy("form").count().where("count > 1").select(
+        F.col("form").alias("a"), F.col("form").alias("b"), F.lit(1.0).alias("similarity"))
+    side = lambda s: names.select(F.col("form").alias(s), F.struct("customer_name", "accounts").alias(f"{s}_name"))
+    found = (alike.unionByName(equal).join(side("a"), "a").join(side("b"), "b")
+             .where((F.col("a") != F.col("b")) | (F.col("a_name.customer_name") < F.col("b_name.customer_name"))))
+    low, high = F.least("a_name", "b_name"), F.greatest("a_name", "b_name")
+    return found.select(low["customer_name"].alias("name_a"), high["customer_name"].alias("name_b"), "similarity",
+                        low["accounts"].alias("accounts_a"), high["accounts"].alias("accounts_b"))

@@ -93,8 +93,15 @@ def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
 
 
 def _missing_parent(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Child rows whose reference has no parent.
+
+    Only the distinct references meet the parents, so a parent with many children is no hot key. The
+    ids that are missing are few, and the child rows then meet that short list.
+    """
     keys = parent.select(F.col(parent_key).alias("__parent")).where(F.col("__parent").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent"), "left_anti")
+    referred = child.select(F.col(column).alias("__missing")).where(F.col(column).isNotNull()).distinct()
+    missing = referred.join(keys, F.col("__missing") == F.col("__parent"), "left_anti")
+    return child.join(missing, F.col(column) == F.col("__missing"), "left_semi")
 
 
 def foreign_key_violations(t: Tables) -> DataFrame:
