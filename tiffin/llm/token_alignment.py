@@ -33,7 +33,7 @@ from tiffin.llm.frames import local_file, staged
 from tiffin.llm.merge_pieces import SPACE, encoder
 from tiffin.llm.textbatch import text_slices
 
-SLICE = 4 << 20
+SLICE = 2 << 20
 #: Longer texts are dealt out in ranges of so many bytes.
 RANGE = 64 << 10
 #: Fragments that one task composes at a time.
