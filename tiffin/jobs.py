@@ -263,7 +263,7 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "quarantine")
-    feed_ops.quarantine_rows(_feed(spark, data_dir), with_raw_fields=True).write.parquet(out)
+    feed_ops.quarantine_rows(_feed(spark, data_dir), with_raw_fields=True).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("source_file", "line_no", "received_at", "raw_order_id", "reason")
 
 
