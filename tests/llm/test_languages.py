@@ -54,3 +54,11 @@ def test_marginals_equal_enumeration(monkeypatch, block):
             for t, k in enumerate(path):
                 total[t, k] += weight
         np.testing.assert_allclose(got[low:high], total / total.sum(1, keepdims=True).clip(1e-300))
+
+
+def test_without_labels_every_language_is_unknown(spark):
+    from tiffin.llm import languages
+
+    docs = spark.createDataFrame([(1, "some words here"), (2, None)], "doc_id long, text string")
+    rows = languages.identify(docs, languages.fit([], []), words=True).collect()
+    assert {r.doc_id: (r.lang_pred, r.score, r.word_langs) for r in rows} == {1: ("und", 0, ["und"] * 3), 2: ("und", 0, [])}

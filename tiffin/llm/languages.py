@@ -139,6 +139,8 @@ def marginals(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -
 def fit(texts: list[str], labels: list[str], seed: int = 1) -> Model:
     """Maximise the likelihood of code-switched sequences made from whole labelled texts."""
     languages = sorted(set(labels))
+    if not languages:
+        return Model([], np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
     rng = np.random.default_rng(seed)
     rows = pa.record_batch({"text": pa.array(texts, pa.string())})
     (_, offsets, data), = text_slices(rows, "text", 1 << 62) if texts else [(rows, np.zeros(1, np.int64), np.empty(0, np.uint8))]
@@ -183,8 +185,8 @@ def _predict(model: Model, words: bool) -> Callable[[Iterator[pa.RecordBatch]],
                 bounds, number, buckets, ends = words_and_features(data, offsets)
                 size = np.diff(bounds)
                 best, share = np.full(len(size), -1), np.zeros(len(size))
-                labels = np.empty(0, np.int64)
-                if len(number):
+                labels = np.full(bounds[-1], -1)
+                if len(number) and model.languages:
                     likely = marginals(model.emissions(buckets, ends)[number], bounds, model.transitions)
                     labels = likely.argmax(1)
                     filled = size > 0
@@ -219,7 +221,8 @@ def identify(docs: DataFrame, model: Model, text_column: str = "text", keep: tup
     """The ``keep`` columns, ``lang_pred``, ``score`` (mean probability of that language) and ``word_langs``.
 
     ``word_langs`` lists each run of letters' language if ``words`` is set, else
-    it is null. Null texts and those without a letter get ``und`` with score 0.
+    it is null. Null texts and those without a letter get ``und`` with score 0,
+    and so do all texts if the model learned no language.
     """
     text = F.col(f"`{text_column}`")
     source = docs.select(*(F.col(f"`{c}`") for c in keep), F.when(text.rlike(r"\p{L}"), text).alias("_text"))
