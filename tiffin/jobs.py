@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import load_tables, read_table
-from tiffin.plans import (customers, demand, feed_merge, forecast, learning, order_records, publish, quality, recommendations,
+from tiffin.plans import (customers, demand, feed_merge, forecast, learning, neighbours, order_records, publish, quality, recommendations,
                           restaurants, riders, sessions, slowdowns, staffing)
 from tiffin.session import job_dir
 from tiffin.sources import feed as feed_ops
@@ -112,6 +112,10 @@ def city_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.city_daily_summary(_t(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.sales_cube(_t(spark, data_dir))
+
+
 def approx_distinct_customers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.approx_distinct_customers_per_city(_t(spark, data_dir))
 
@@ -245,6 +249,10 @@ def validate_constraints(spark: SparkSession, data_dir: str, on_violation: str =
     return quality.validate_constraints(_t(spark, data_dir), out, on_violation)
 
 
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.enforce_constraints(_t(spark, data_dir), job_dir(spark, "enforced"))
+
+
 def clean_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "orders-clean")
     write_version(quality.fill_amounts(_t(spark, data_dir).orders), root)
@@ -304,7 +312,8 @@ def build_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "feed-batches")
     journal = feed_merge.load_feed_in_batches(spark, _t(spark, data_dir).orders, _feed(spark, data_dir), root)
-    return journal.current()
+    write_version(journal.current(), f"{root}/orders")
+    return read_current(spark, f"{root}/orders")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,6 +389,10 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.event_sessions(read_table(spark, data_dir, "events"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbours.nearest_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
 def delivery_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return slowdowns.delivery_slowdowns(_t(spark, data_dir))
 

@@ -89,6 +89,13 @@ EVENTS = T.StructType([
     T.StructField("props", T.StringType(), True),
 ])
 
+# Vectors that stand for items, texts or users; alike ones point in the same direction.
+EMBEDDINGS = T.StructType([
+    T.StructField("vec_id", T.LongType(), False),
+    T.StructField("embedding", T.ArrayType(T.FloatType()), True),
+    T.StructField("label", T.IntegerType(), True),
+])
+
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 
 # Logical table name -> schema. "orders" is stored as "food_orders".
@@ -105,6 +112,7 @@ OTHER_SCHEMAS = {
     "order_feed": ORDER_FEED,
     "rider_shifts": RIDER_SHIFTS,
     "events": EVENTS,
+    "embeddings": EMBEDDINGS,
 }
 
 STORED_NAMES = {

@@ -115,6 +115,25 @@ def city_daily_summary(t: Tables) -> DataFrame:
     )
 
 
+def sales_cube(t: Tables) -> DataFrame:
+    """Orders, revenue and distinct customers per city, month and dish, with every subtotal.
+
+    ``level`` names the columns a row is grouped by; the others are null. Orders
+    are first counted per customer, so that the eight groupings repeat those
+    counts and not the orders, and distinct customers stay exact at every level.
+    """
+    keys = ["city", "month", "order_item"]
+    per_restaurant = t.orders.groupBy("restaurant_id", F.trunc("order_date", "month").alias("month"), "order_item", "customer_id").agg(
+        F.count("*").alias("n"), F.sum("total_amount").alias("rev"))
+    per_customer = per_restaurant.join(_cities(t), "restaurant_id").groupBy(*keys, "customer_id").agg(
+        F.sum("n").alias("n"), F.sum("rev").alias("rev"))
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in keys])
+    return per_customer.cube(*keys).agg(
+        F.when(grouped_by == "", "total").otherwise(grouped_by).alias("level"),
+        F.sum("n").cast("long").alias("orders"), F.sum("rev").cast(MONEY).alias("revenue"),
+        F.countDistinct("customer_id").alias("customers")).select("level", *keys, "orders", "revenue", "customers")
+
+
 def approx_distinct_customers_per_city(t: Tables, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers per (city, month) with exact order counts.
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.parsing import typed_value
 from tiffin.model import (DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, TEXT_LIMITS, TIME_COLUMNS, Tables,
-                          stored_name)
+                          nullable, stored_name)
 
 # Columns each null audit looks at; a row with several nulls counts once.
 NULL_AUDITS = (
@@ -92,15 +92,20 @@ def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
+def _missing_ids(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """(__missing): distinct references of ``child`` that no row of ``parent`` has."""
+    keys = parent.select(F.col(parent_key).alias("__parent")).where(F.col("__parent").isNotNull())
+    referred = child.select(F.col(column).alias("__missing")).where(F.col(column).isNotNull()).distinct()
+    return referred.join(keys, F.col("__missing") == F.col("__parent"), "left_anti")
+
+
 def _missing_parent(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose reference has no parent.
 
     Only the distinct references meet the parents, so a parent with many children is no hot key. The
     ids that are missing are few, and the child rows then meet that short list.
     """
-    keys = parent.select(F.col(parent_key).alias("__parent")).where(F.col("__parent").isNotNull())
-    referred = child.select(F.col(column).alias("__missing")).where(F.col(column).isNotNull()).distinct()
-    missing = referred.join(keys, F.col("__missing") == F.col("__parent"), "left_anti")
+    missing = _missing_ids(child, column, parent, parent_key)
     return child.join(missing, F.col(column) == F.col("__missing"), "left_semi")
 
 
@@ -117,6 +122,56 @@ def foreign_key_violations(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def judge_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``column_name`` and ``reason`` of the first column that breaks a length or reference, else nulls.
+
+    ``parents`` holds the accepted rows of the tables that ``table`` refers to.
+    """
+    references = {column: (parent, key) for child, column, parent, key in FOREIGN_KEYS if child == table}
+    faults = []
+    for column in SCHEMAS[table].names:
+        if (table, column) in TEXT_LIMITS:
+            fault = F.when(F.length(column) > TEXT_LIMITS[table, column], F.struct(F.lit(column), F.lit("length")))
+        elif column in references:
+            parent, key = references[column]
+            missing = _missing_ids(rows, column, parents[parent], key).withColumnRenamed("__missing", f"__{column}")
+            rows = rows.join(missing, F.col(column) == F.col(f"__{column}"), "left")
+            fault = F.when(F.col(f"__{column}").isNotNull(), F.struct(F.lit(column), F.lit("reference")))
+        else:
+            continue
+        faults.append(fault.cast("struct<column_name: string, reason: string>"))
+    return rows.withColumn("__fault", F.coalesce(*faults)).select(*SCHEMAS[table].names, "__fault.*")
+
+
+def enforce_constraints(t: Tables, out_dir: str) -> DataFrame:
+    """Write the five tables split into accepted and rejected rows, and return one row per rejected one.
+
+    Missing order amounts become 0. A row is rejected if a text is longer than
+    declared or a reference meets no accepted row, so parents are judged before
+    their children. Each table is written once, to ``<out_dir>/<stored name>``,
+    in the partitions ``accepted=true`` and ``accepted=false``; a rerun replaces
+    both. :func:`accepted_tables` reads the accepted rows.
+    """
+    spark = t.orders.sparkSession
+    t = t.replace(orders=fill_amounts(t.orders))
+    accepted: dict[str, DataFrame] = {}
+    reports = []
+    for table in SCHEMAS:  # parents come before their children
+        judged = judge_rows(t.get(table), table, accepted).withColumn("accepted", F.col("reason").isNull())
+        judged.write.mode("overwrite").partitionBy("accepted").parquet(f"{out_dir}/{stored_name(table)}")
+        written = spark.read.schema(judged.schema).parquet(f"{out_dir}/{stored_name(table)}")
+        accepted[table] = written.where("accepted")
+        reports.append(written.where("not accepted").select(
+            F.lit(stored_name(table)).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("row_key"), "column_name", "reason"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def accepted_tables(spark: SparkSession, out_dir: str) -> Tables:
+    """The accepted rows that :func:`enforce_constraints` wrote below ``out_dir``."""
+    return Tables(**{table: spark.read.schema(nullable(schema).add("accepted", "boolean")).parquet(f"{out_dir}/{stored_name(table)}")
+                     .where("accepted").drop("accepted") for table, schema in SCHEMAS.items()})
+
+
 def not_null_violations(t: Tables) -> DataFrame:
     """Nulls per declared required column (keys included), one row per column even when 0."""
     parts = [t.get(table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
