@@ -7,7 +7,7 @@ import pytest
 from tiffin import jobs
 from tiffin.model import load_tables
 from tiffin.operators.joins import not_in_anti_join
-from tiffin.plans import customers, demand, restaurants, riders
+from tiffin.plans import customers, demand, quality, restaurants, riders
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -61,3 +61,13 @@ def test_windows_are_partitioned_over_fact_derived_rows(spark, sf0001):
         for line in plan.splitlines():
             if "windowspecdefinition(" in line:
                 assert "windowspecdefinition(restaurant_id" in line or "windowspecdefinition(city" in line, line
+
+
+def test_rows_are_not_shuffled_to_find_those_of_a_short_list(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_of(rows) for (_, rule, _), rows in quality.constraint_checks(t).items() if rule in ("primary_key", "foreign_key")]
+        assert len(plans) == 9 and not any("SortMergeJoin" in plan or "Exchange hashpartitioning" in plan for plan in plans)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

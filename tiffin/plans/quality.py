@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.parsing import typed_value
 from tiffin.model import (DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, TEXT_LIMITS, TIME_COLUMNS, Tables,
                           nullable, stored_name)
+from tiffin.operators.ids import cut_lineage
 
 # Columns each null audit looks at; a row with several nulls counts once.
 NULL_AUDITS = (
@@ -28,6 +29,9 @@ NULL_AUDITS = (
     ("deliveries_order_status_time_rider", "deliveries", ("order_id", "delivery_status", "delivery_time", "rider_id")),
 )
 
+#: Ids that may be sent to every task.
+SHORT_LIST = 1_000_000
+
 # The checks of ``validate_constraints``: declared not-null columns other than keys.
 NOT_NULL_CHECKS = (
     ("restaurants", "restaurant_name"), ("customers", "customer_name"), ("riders", "rider_name"),
@@ -99,14 +103,24 @@ def _missing_ids(child: DataFrame, column: str, parent: DataFrame, parent_key: s
     return referred.join(keys, F.col("__missing") == F.col("__parent"), "left_anti")
 
 
+def _rows_with(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among ``ids`` (one column), which are stored first.
+
+    A short list goes to every task, so that a large table is filtered where it is read and never shuffled for it.
+    """
+    ids = cut_lineage(ids.toDF("__id"), "violating-ids")
+    if ids.count() <= SHORT_LIST:
+        ids = F.broadcast(ids)
+    return rows.join(ids, F.col(column) == F.col("__id"), "left_semi")
+
+
 def _missing_parent(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose reference has no parent.
 
     Only the distinct references meet the parents, so a parent with many children is no hot key. The
     ids that are missing are few, and the child rows then meet that short list.
     """
-    missing = _missing_ids(child, column, parent, parent_key)
-    return child.join(missing, F.col(column) == F.col("__missing"), "left_semi")
+    return _rows_with(child, column, _missing_ids(child, column, parent, parent_key))
 
 
 def foreign_key_violations(t: Tables) -> DataFrame:
@@ -128,13 +142,13 @@ def judge_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> Da
     ``parents`` holds the accepted rows of the tables that ``table`` refers to.
     """
     references = {column: (parent, key) for child, column, parent, key in FOREIGN_KEYS if child == table}
-    faults = []
+    faults, given = [], rows
     for column in SCHEMAS[table].names:
         if (table, column) in TEXT_LIMITS:
             fault = F.when(F.length(column) > TEXT_LIMITS[table, column], F.struct(F.lit(column), F.lit("length")))
         elif column in references:
             parent, key = references[column]
-            missing = _missing_ids(rows, column, parents[parent], key).withColumnRenamed("__missing", f"__{column}")
+            missing = _missing_ids(given, column, parents[parent], key).withColumnRenamed("__missing", f"__{column}")
             rows = rows.join(missing, F.col(column) == F.col(f"__{column}"), "left")
             fault = F.when(F.col(f"__{column}").isNotNull(), F.struct(F.lit(column), F.lit("reference")))
         else:
@@ -189,7 +203,7 @@ def constraint_checks(t: Tables) -> dict[tuple[str, str, str], DataFrame]:
     for table, key in PRIMARY_KEYS.items():
         df = t.get(table)
         dupes = primary_key_violations(df, key).where(F.col("key_value").isNotNull()).select("key_value")
-        shared = df.join(dupes, F.col(key) == F.col("key_value"), "left_semi")
+        shared = _rows_with(df, key, dupes)
         checks[(stored_name(table), "primary_key", key)] = df.where(F.col(key).isNull()).unionByName(shared)
     for table, column in NOT_NULL_CHECKS:
         checks[(stored_name(table), "not_null", column)] = t.get(table).where(F.col(column).isNull())
