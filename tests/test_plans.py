@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tiffin import jobs
 from tiffin.model import load_tables
+from tiffin.operators import dealing
 from tiffin.operators.joins import not_in_anti_join
 from tiffin.plans import customers, demand, quality, restaurants, riders
 
@@ -63,6 +66,14 @@ def test_windows_are_partitioned_over_fact_derived_rows(spark, sf0001):
                 assert "windowspecdefinition(restaurant_id" in line or "windowspecdefinition(city" in line, line
 
 
+@pytest.mark.parametrize("job", [lambda t: quality.primary_key_violations(t.orders, "order_id")])
+def test_groups_that_hardly_repeat_get_partitions_by_table_size(spark, sf0001, monkeypatch, job):
+    monkeypatch.setattr(dealing, "ROWS", 50)
+    t = load_tables(spark, sf0001)
+    partitions = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_of(job(t)))]
+    assert max(partitions) >= t.deliveries.count() // 50
+
+
 def test_rows_are_not_shuffled_to_find_those_of_a_short_list(spark, sf0001):
     t = load_tables(spark, sf0001)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

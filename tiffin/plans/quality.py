@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.parsing import typed_value
 from tiffin.model import (DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, TEXT_LIMITS, TIME_COLUMNS, Tables,
                           nullable, stored_name)
+from tiffin.operators.dealing import dealt_by
 from tiffin.operators.ids import cut_lineage
 
 # Columns each null audit looks at; a row with several nulls counts once.
@@ -92,14 +93,16 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
 
 def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     """Key values held by two or more rows, plus one null row if any key is null, with their row counts."""
-    counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+    keys = dealt_by(df.select(F.col(key).alias("key_value")), ["key_value"], df.count())
+    counts = keys.groupBy("key_value").agg(F.count("*").alias("row_count"))
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
 def _missing_ids(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """(__missing): distinct references of ``child`` that no row of ``parent`` has."""
     keys = parent.select(F.col(parent_key).alias("__parent")).where(F.col("__parent").isNotNull())
-    referred = child.select(F.col(column).alias("__missing")).where(F.col(column).isNotNull()).distinct()
+    referred = child.select(F.col(column).alias("__missing")).where(F.col("__missing").isNotNull())
+    referred = dealt_by(referred, ["__missing"], child.count()).distinct()
     return referred.join(keys, F.col("__missing") == F.col("__parent"), "left_anti")
 
 
