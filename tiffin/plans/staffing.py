@@ -9,6 +9,7 @@ from tiffin.functions.categories import city_key
 from tiffin.functions.numeric import rounded_ratio
 from tiffin.functions.timeofday import SECONDS_PER_DAY
 from tiffin.model import Tables
+from tiffin.operators.dealing import dealt_by
 from tiffin.operators.intervals import covered_seconds, most_open, split_at_midnight
 from tiffin.plans.riders import DELIVERED
 
@@ -47,9 +48,10 @@ def peak_open_orders(t: Tables) -> DataFrame:
     without a city, are left out; a city's spellings merge.
     """
     arrived = t.deliveries.where((F.col("delivery_status") == DELIVERED) & F.col("delivery_time").isNotNull())
-    open_for = (arrived.select("order_id", "delivery_time")
+    total = t.deliveries.count()
+    open_for = (dealt_by(arrived.select("order_id", "delivery_time"), ["order_id"], total)
                 .join(t.orders.select("order_id", "restaurant_id", "order_date", "order_time"), "order_id")
                 .groupBy("order_id", "restaurant_id", "order_date", "order_time").agg(F.max(_seconds_between("order_time", "delivery_time")).alias("seconds")))
     cities = t.restaurants.where("city is not null").select("restaurant_id", city_key("city").alias("city"))
-    return most_open(split_at_midnight(open_for.join(cities, "restaurant_id"), ["city"], "order_date", F.col("order_time"),
-                                       F.col("seconds")), ["city"])
+    pieces = split_at_midnight(open_for.join(cities, "restaurant_id"), ["city"], "order_date", F.col("order_time"), F.col("seconds"))
+    return most_open(dealt_by(pieces, ["city", "day"], total), ["city"])
