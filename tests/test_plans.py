@@ -66,7 +66,7 @@ def test_windows_are_partitioned_over_fact_derived_rows(spark, sf0001):
                 assert "windowspecdefinition(restaurant_id" in line or "windowspecdefinition(city" in line, line
 
 
-@pytest.mark.parametrize("job", [staffing.peak_open_orders, lambda t: quality.primary_key_violations(t.orders, "order_id")])
+@pytest.mark.parametrize("job", [staffing.peak_open_orders, demand.sales_cube, lambda t: quality.primary_key_violations(t.orders, "order_id")])
 def test_groups_that_hardly_repeat_get_partitions_by_table_size(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(dealing, "ROWS", 50)
     t = load_tables(spark, sf0001)

@@ -14,6 +14,7 @@ from tiffin.functions.categories import hour_label, season, slot_label, slot_sta
 from tiffin.functions.numeric import pct
 from tiffin.functions.timeofday import in_year, prune_months, year_bounds
 from tiffin.model import MONEY, Tables
+from tiffin.operators.dealing import dealt_by
 from tiffin.operators.joins import delivery_counts
 from tiffin.operators.ranking import keep_top, rank_within
 
@@ -123,10 +124,10 @@ def sales_cube(t: Tables) -> DataFrame:
     counts and not the orders, and distinct customers stay exact at every level.
     """
     keys = ["city", "month", "order_item"]
-    per_restaurant = t.orders.groupBy("restaurant_id", F.trunc("order_date", "month").alias("month"), "order_item", "customer_id").agg(
-        F.count("*").alias("n"), F.sum("total_amount").alias("rev"))
-    per_customer = per_restaurant.join(_cities(t), "restaurant_id").groupBy(*keys, "customer_id").agg(
-        F.sum("n").alias("n"), F.sum("rev").alias("rev"))
+    orders = t.orders.select("restaurant_id", F.trunc("order_date", "month").alias("month"), "order_item", "customer_id", "total_amount")
+    # Few orders share all keys, and each of them is held eight times while the cube is counted.
+    dealt = dealt_by(orders.join(_cities(t), "restaurant_id"), [*keys, "customer_id"], t.orders.count())
+    per_customer = dealt.groupBy(*keys, "customer_id").agg(F.count("*").alias("n"), F.sum("total_amount").alias("rev"))
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in keys])
     return per_customer.cube(*keys).agg(
         F.when(grouped_by == "", "total").otherwise(grouped_by).alias("level"),
