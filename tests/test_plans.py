@@ -82,3 +82,8 @@ def test_rows_are_not_shuffled_to_find_those_of_a_short_list(spark, sf0001):
         assert len(plans) == 9 and not any("SortMergeJoin" in plan or "Exchange hashpartitioning" in plan for plan in plans)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_names_that_are_alike_leave_the_join(spark, sf0001):
+    plan = plan_of(customers.likely_same_customers(load_tables(spark, sf0001)))
+    assert "array_intersect(a_pieces" in plan and "first(a_pieces" not in plan

@@ -205,7 +205,8 @@ def likely_same_customers(t: Tables, percent: int = 80) -> DataFrame:
     Names are compared without regard to case and extra spaces. Two sets that
     overlap so much share one of their rarest pieces, so only those few pieces
     of a name are looked up, together with the sizes that a partner can have.
-    Common pieces are never looked up and make no hot key.
+    Common pieces are never looked up and make no hot key. Candidates are
+    compared where they meet, so only pairs that are alike leave the join.
     """
     names = t.customers.groupBy("customer_name").agg(F.count("*").alias("accounts")).withColumn(
         "form", F.regexp_replace(F.btrim(F.lower("customer_name"), F.lit(" ")), " +", " "))
@@ -215,16 +216,18 @@ def likely_same_customers(t: Tables, percent: int = 80) -> DataFrame:
     frequency = listed.groupBy("piece").agg(F.count("*").alias("n"))
     rarest = (listed.join(frequency, "piece").groupBy("form").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("ranked"))
               .withColumn("looked_up", F.expr(f"size(ranked) - ceil({percent} * size(ranked) / 100) + 1"))
-              .select("form", F.explode(F.expr("slice(ranked, 1, cast(looked_up as int)).piece")).alias("piece")))
-    keyed = forms.join(rarest, "form").withColumn("size", size)
-    small = keyed.select("piece", "size", F.col("form").alias("a"), F.col("pieces").alias("a_pieces"))
+              .select("form", F.posexplode(F.expr("slice(ranked, 1, cast(looked_up as int)).piece")).alias("passed", "piece")))
+    # A piece and those ranked after it: no more can be shared by names whose first common piece it is.
+    keyed = forms.join(rarest, "form").withColumn("size", size).withColumn("left", F.col("size") - F.col("passed"))
+    small = keyed.select("piece", "size", F.col("form").alias("a"), F.col("pieces").alias("a_pieces"), F.col("left").alias("a_left"))
     large = keyed.select("piece", F.explode(F.expr(f"sequence(cast(ceil({percent} * size / 100) as int), size)")).alias("size"),
-                         F.col("form").alias("b"), F.col("pieces").alias("b_pieces"))
-    pairs = small.join(large, ["piece", "size"]).where((F.size("a_pieces") < F.size("b_pieces")) | (F.col("a") < F.col("b")))
+                         F.col("form").alias("b"), F.col("pieces").alias("b_pieces"), F.col("left").alias("b_left"))
+    both = F.size("a_pieces") + F.size("b_pieces")
+    enough = lambda shared: (100 + percent) * shared >= percent * both
+    pairs = small.join(large, ["piece", "size"]).where(
+        ((F.size("a_pieces") < F.size("b_pieces")) | (F.col("a") < F.col("b"))) & enough(F.least("a_left", "b_left")))
     shared = F.size(F.array_intersect("a_pieces", "b_pieces"))
-    alike = (pairs.dropDuplicates(["a", "b"]).withColumn("shared", shared)
-             .withColumn("either", F.size("a_pieces") + F.size("b_pieces") - F.col("shared"))
-             .where(100 * F.col("shared") >= percent * F.col("either")).select("a", "b", (F.col("shared") / F.col("either")).alias("similarity")))
+    alike = pairs.where(enough(shared)).select("a", "b", (shared / (both - shared)).alias("similarity")).distinct()
     equal = names.select("form").groupBy("form").count().where("count > 1").select(
         F.col("form").alias("a"), F.col("form").alias("b"), F.lit(1.0).alias("similarity"))
     side = lambda s: names.select(F.col("form").alias(s), F.struct("customer_name", "accounts").alias(f"{s}_name"))
