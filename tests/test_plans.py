@@ -10,7 +10,7 @@ from tiffin import jobs
 from tiffin.model import load_tables
 from tiffin.operators import dealing
 from tiffin.operators.joins import not_in_anti_join
-from tiffin.plans import customers, demand, quality, restaurants, riders, staffing
+from tiffin.plans import customers, demand, learning, quality, restaurants, riders, staffing
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -87,3 +87,8 @@ def test_rows_are_not_shuffled_to_find_those_of_a_short_list(spark, sf0001):
 def test_only_names_that_are_alike_leave_the_join(spark, sf0001):
     plan = plan_of(customers.likely_same_customers(load_tables(spark, sf0001)))
     assert "array_intersect(a_pieces" in plan and "first(a_pieces" not in plan
+
+
+def test_predictions_repeat_no_join(spark, sf0001):
+    plan = plan_of(learning.delivery_time_prediction(load_tables(spark, sf0001)))
+    assert "Join" not in plan and "Exchange" not in plan
