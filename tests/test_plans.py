@@ -10,7 +10,7 @@ from tiffin import jobs
 from tiffin.model import load_tables
 from tiffin.operators import dealing
 from tiffin.operators.joins import not_in_anti_join
-from tiffin.plans import customers, demand, learning, quality, restaurants, riders, staffing
+from tiffin.plans import customers, demand, learning, order_records, quality, restaurants, riders, staffing
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -92,3 +92,7 @@ def test_only_names_that_are_alike_leave_the_join(spark, sf0001):
 def test_predictions_repeat_no_join(spark, sf0001):
     plan = plan_of(learning.delivery_time_prediction(load_tables(spark, sf0001)))
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_delivery_outcomes_take_one_shuffle(spark, sf0001):
+    assert plan_of(order_records.delivery_outcomes(load_tables(spark, sf0001).deliveries)).count("Exchange ") == 1
