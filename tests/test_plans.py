@@ -9,8 +9,9 @@ import pytest
 from tiffin import jobs
 from tiffin.model import load_tables
 from tiffin.operators import dealing
-from tiffin.operators.joins import not_in_anti_join
+from tiffin.operators.joins import not_in_anti_join, with_delivery_counts
 from tiffin.plans import customers, demand, learning, order_records, quality, restaurants, riders, staffing
+from tiffin.sources.tables import matched_by_order
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -96,3 +97,15 @@ def test_predictions_repeat_no_join(spark, sf0001):
 
 def test_delivery_outcomes_take_one_shuffle(spark, sf0001):
     assert plan_of(order_records.delivery_outcomes(load_tables(spark, sf0001).deliveries)).count("Exchange ") == 1
+
+
+def test_reports_match_orders_with_deliveries_without_a_shuffle(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with matched_by_order(t) as tables:
+            matched = with_delivery_counts(tables.orders, tables.deliveries)
+            assert "Exchange" not in plan_of(matched) and matched.count() == t.orders.count()
+        assert not any(d.name.startswith("by_order_") for d in spark.catalog.listDatabases())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

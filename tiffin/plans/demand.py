@@ -101,13 +101,11 @@ def city_daily_summary(t: Tables) -> DataFrame:
     """Orders, revenue, distinct customers and undelivered orders per (city, order date)."""
     orders = (t.orders.select("order_id", "restaurant_id", "customer_id", "order_date", "total_amount")
               .join(delivery_counts(t.deliveries), "order_id", "left"))
-    # Distinct customers need the customer in the key until the city is known.
-    partial = orders.groupBy("restaurant_id", "order_date", "customer_id").agg(
-        F.count("*").alias("n"), F.sum("total_amount").alias("rev"),
-        F.count_if(F.col("n_deliveries").isNull()).alias("u"))
-    per_customer = (partial.join(_cities(t), "restaurant_id")
-                    .groupBy("city", "order_date", "customer_id")
-                    .agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"), F.sum("u").alias("u")))
+    # Distinct customers need the customer in the key. Few orders share restaurant, date and customer, so
+    # counting them before the city is known would only add a shuffle.
+    per_customer = (orders.join(_cities(t), "restaurant_id").groupBy("city", "order_date", "customer_id")
+                    .agg(F.count("*").alias("n"), F.sum("total_amount").alias("rev"),
+                         F.count_if(F.col("n_deliveries").isNull()).alias("u")))
     return per_customer.groupBy("city", "order_date").agg(
         F.sum("n").cast("long").alias("orders"),
         F.sum("rev").cast(MONEY).alias("revenue"),

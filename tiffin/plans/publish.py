@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model import Tables
 from tiffin.plans import customers, demand, restaurants, riders
+from tiffin.sources.tables import matched_by_order
 
 # The published analyses, by the folder name each result is written to.
 ANALYSES = {
@@ -63,18 +65,19 @@ def publish_all(t: Tables, out_dir: str, names: list[str] | None = None, paralle
     The analyses are independent, so up to ``parallel`` of them are submitted
     at once from separate threads and their stages share the executors. Each
     result is written once and counted from the written files, so the summary
-    never re-runs an analysis.
+    never re-runs an analysis. Most of them match orders with deliveries, so
+    both are dealt out by order once for all.
     """
     spark = t.orders.sparkSession
     chosen = names or list(ANALYSES)
 
-    def write(name: str) -> str:
+    def write(name: str, tables: Tables) -> str:
         path = f"{out_dir}/{name}"
-        ANALYSES[name](t).write.mode("overwrite").parquet(path)
+        ANALYSES[name](tables).write.mode("overwrite").parquet(path)
         return path
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        paths = list(pool.map(write, chosen))
+    with matched_by_order(t) as tables, ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        paths = list(pool.map(write, chosen, repeat(tables)))
     summaries = [spark.read.parquet(path).agg(F.count("*").alias("rows"))
                  .select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows")
                  for name, path in zip(chosen, paths)]
