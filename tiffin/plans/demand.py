@@ -7,6 +7,8 @@ city; the dimension join sees one partial row per restaurant.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tiffin.functions.categories import hour_label, season, slot_label, slot_sta
 from tiffin.functions.numeric import pct
 from tiffin.functions.timeofday import in_year, prune_months, year_bounds
 from tiffin.model import MONEY, Tables
-from tiffin.operators.dealing import dealt_by
+from tiffin.operators.dealing import dealt_by, partition_count
 from tiffin.operators.joins import delivery_counts
 from tiffin.operators.ranking import keep_top, rank_within
 
@@ -117,20 +119,31 @@ def city_daily_summary(t: Tables) -> DataFrame:
 def sales_cube(t: Tables) -> DataFrame:
     """Orders, revenue and distinct customers per city, month and dish, with every subtotal.
 
-    ``level`` names the columns a row is grouped by; the others are null. Orders
-    are first counted per customer, so that the eight groupings repeat those
-    counts and not the orders, and distinct customers stay exact at every level.
+    ``level`` names the columns a row is grouped by; the others are null. The
+    orders of a customer meet in one partition, which counts that customer once
+    per group at every level, so that only each partition's sums are shuffled
+    for the groups. Customers who would crowd a partition, and orders without a
+    customer, are spread instead; those customers are told apart at the end.
     """
     keys = ["city", "month", "order_item"]
+    levels = [level for size in (3, 2, 1, 0) for level in combinations(keys, size)]
+    found = t.orders.agg(F.count("*").alias("orders"), F.expr("approx_top_k(customer_id, 10000)").alias("top")).first()
+    held = 2 * found["orders"]  # a task holds its orders at every level in two hash maps, so it gets half as many
+    crowd = found["orders"] / partition_count(t.orders, held) / 2
+    busy = [c["item"] for c in found["top"] if c["item"] is not None and c["count"] > crowd]
+
     orders = t.orders.select("restaurant_id", F.trunc("order_date", "month").alias("month"), "order_item", "customer_id", "total_amount")
-    # Few orders share all keys, and each of them is held eight times while the cube is counted.
-    dealt = dealt_by(orders.join(_cities(t), "restaurant_id"), [*keys, "customer_id"], t.orders.count())
-    per_customer = dealt.groupBy(*keys, "customer_id").agg(F.count("*").alias("n"), F.sum("total_amount").alias("rev"))
-    grouped_by = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in keys])
-    return per_customer.cube(*keys).agg(
-        F.when(grouped_by == "", "total").otherwise(grouped_by).alias("level"),
+    spread = F.when(F.col("customer_id").isNull() | F.col("customer_id").isin(busy), F.hash(*keys))
+    dealt = dealt_by(orders.join(_cities(t), "restaurant_id").withColumn("spread", spread), ["customer_id", "spread"], held)
+    grouped = [F.when(F.col("level").isin([i for i, level in enumerate(levels) if key in level]), F.col(key)).alias(key) for key in keys]
+    per_customer = (dealt.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(levels) - 1))))
+                    .groupBy("level", *grouped, "customer_id", "spread").agg(F.count("*").alias("n"), F.sum("total_amount").alias("rev"))
+                    .withColumn("busy_customer", F.when(F.col("spread").isNotNull(), F.col("customer_id"))))
+    names = F.array(*[F.lit(",".join(level) or "total") for level in levels])
+    return per_customer.groupBy("level", *keys).agg(
         F.sum("n").cast("long").alias("orders"), F.sum("rev").cast(MONEY).alias("revenue"),
-        F.countDistinct("customer_id").alias("customers")).select("level", *keys, "orders", "revenue", "customers")
+        (F.count_if(F.col("spread").isNull()) + F.countDistinct("busy_customer")).alias("customers")
+    ).withColumn("level", names[F.col("level")])
 
 
 def approx_distinct_customers_per_city(t: Tables, lg_k: int = 14) -> DataFrame:
