validate_constraints: search each table once for offending rows

Symptom: validate_constraints read 64.4 million rows for tables of 6.4 million.
Evidence: Each of the 23 checks scanned its table again to write its offending rows (24.3 million rows), and tables were counted again for every key and reference.
Fix: One scan per table finds and stores the rows that break any check; the checks then look only at those. Each table is counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 593 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.28 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1800 -> 1665 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 21.95 -> 7.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 548 -> 554 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 1.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -91,30 +91,45 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Key values held by two or more rows, plus one null row if any key is null, with their row counts."""
-    keys = dealt_by(df.select(F.col(key).alias("key_value")), ["key_value"], df.count())
+def primary_key_violations(df: DataFrame, key: str, total: int | None = None) -> DataFrame:
+    """Key values held by two or more rows, plus one null row if any key is null, with their row counts.
+
+    ``total`` is the number of rows of ``df``, if it is known.
+    """
+    keys = dealt_by(df.select(F.col(key).alias("key_value")), ["key_value"], df.count() if total is None else total)
     counts = keys.groupBy("key_value").agg(F.count("*").alias("row_count"))
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
-def _missing_ids(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """(__missing): distinct references of ``child`` that no row of ``parent`` has."""
+def _missing_ids(child: DataFrame, column: str, parent: DataFrame, parent_key: str, total: int | None = None) -> DataFrame:
+    """(__missing): distinct references of ``child``, which has ``total`` rows, that no row of ``parent`` has."""
     keys = parent.select(F.col(parent_key).alias("__parent")).where(F.col("__parent").isNotNull())
     referred = child.select(F.col(column).alias("__missing")).where(F.col("__missing").isNotNull())
-    referred = dealt_by(referred, ["__missing"], child.count()).distinct()
+    referred = dealt_by(referred, ["__missing"], child.count() if total is None else total).distinct()
     return referred.join(keys, F.col("__missing") == F.col("__parent"), "left_anti")
 
 
-def _rows_with(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Rows whose ``column`` is among ``ids`` (one column), which are stored first.
+def _listed(ids: DataFrame) -> DataFrame:
+    """``ids`` (one column, here named __id), stored.
 
     A short list goes to every task, so that a large table is filtered where it is read and never shuffled for it.
     """
     ids = cut_lineage(ids.toDF("__id"), "violating-ids")
-    if ids.count() <= SHORT_LIST:
-        ids = F.broadcast(ids)
-    return rows.join(ids, F.col(column) == F.col("__id"), "left_semi")
+    return F.broadcast(ids) if ids.count() <= SHORT_LIST else ids
+
+
+def _rows_with(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among the ids of :func:`_listed`."""
+    return rows.join(listed, F.col(column) == F.col("__id"), "left_semi")
+
+
+def _offending_rows(rows: DataFrame, broken: Column, listed: dict[str, DataFrame]) -> DataFrame:
+    """Rows for which ``broken`` holds or a column's value is among its listed, distinct ids; found in one scan and stored."""
+    columns = rows.columns
+    for column, ids in listed.items():
+        rows = rows.join(ids.withColumnRenamed("__id", f"__{column}"), F.col(column) == F.col(f"__{column}"), "left")
+        broken = broken | F.col(f"__{column}").isNotNull()
+    return cut_lineage(rows.where(broken).select(columns), "offending-rows")
 
 
 def _missing_parent(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -123,7 +138,7 @@ def _missing_parent(child: DataFrame, column: str, parent: DataFrame, parent_key
     Only the distinct references meet the parents, so a parent with many children is no hot key. The
     ids that are missing are few, and the child rows then meet that short list.
     """
-    return _rows_with(child, column, _missing_ids(child, column, parent, parent_key))
+    return _rows_with(child, column, _listed(_missing_ids(child, column, parent, parent_key)))
 
 
 def foreign_key_violations(t: Tables) -> DataFrame:
@@ -201,20 +216,33 @@ def not_null_violations(t: Tables) -> DataFrame:
 
 
 def constraint_checks(t: Tables) -> dict[tuple[str, str, str], DataFrame]:
-    """Offending rows per check, keyed by (table_name, rule, column_name)."""
+    """Offending rows per check, keyed by (table_name, rule, column_name).
+
+    Each table is read once for the rows that break any of its checks. Those are
+    few, and every check then looks only at them.
+    """
+    sizes = {table: t.get(table).count() for table in PRIMARY_KEYS}
+    listed = {table: {key: _listed(primary_key_violations(t.get(table), key, sizes[table])
+                                   .where(F.col("key_value").isNotNull()).select("key_value"))}
+              for table, key in PRIMARY_KEYS.items()}
+    for child, column, parent, parent_key in FOREIGN_KEYS:
+        listed[child][column] = _listed(_missing_ids(t.get(child), column, t.get(parent), parent_key, sizes[child]))
+    offending = {}
+    for table, key in PRIMARY_KEYS.items():
+        broken = any_null([key, *[column for name, column in NOT_NULL_CHECKS if name == table]])
+        too_long = [F.length(column) > limit for (name, column), limit in TEXT_LIMITS.items() if name == table]
+        offending[table] = _offending_rows(t.get(table), reduce(lambda a, b: a | b, too_long, broken), listed[table])
+
     checks: dict[tuple[str, str, str], DataFrame] = {}
     for table, key in PRIMARY_KEYS.items():
-        df = t.get(table)
-        dupes = primary_key_violations(df, key).where(F.col("key_value").isNotNull()).select("key_value")
-        shared = _rows_with(df, key, dupes)
-        checks[(stored_name(table), "primary_key", key)] = df.where(F.col(key).isNull()).unionByName(shared)
+        df = offending[table]
+        checks[(stored_name(table), "primary_key", key)] = df.where(F.col(key).isNull()).unionByName(_rows_with(df, key, listed[table][key]))
     for table, column in NOT_NULL_CHECKS:
-        checks[(stored_name(table), "not_null", column)] = t.get(table).where(F.col(column).isNull())
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        checks[(stored_name(child), "foreign_key", column)] = _missing_parent(
-            t.get(child), column, t.get(parent), parent_key)
+        checks[(stored_name(table), "not_null", column)] = offending[table].where(F.col(column).isNull())
+    for child, column, _, _ in FOREIGN_KEYS:
+        checks[(stored_name(child), "foreign_key", column)] = _rows_with(offending[child], column, listed[child][column])
     for (table, column), limit in TEXT_LIMITS.items():
-        checks[(stored_name(table), "length", column)] = t.get(table).where(F.length(column) > limit)
+        checks[(stored_name(table), "length", column)] = offending[table].where(F.length(column) > limit)
     return checks
 
 
